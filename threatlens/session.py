@@ -14,6 +14,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Duplicate keys in a decoded JSON object: the last one wins.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
