@@ -12,7 +12,7 @@ from threatlens.operators import ingest as ing
 from threatlens.operators import reports as rep
 from threatlens.plans.common import Tables, end_of_data, resolve_as_of
 from threatlens.session import new_version_path, output_root
-from threatlens.sources.tables import read_range, write_facts
+from threatlens.sources.tables import read_facts, read_range, write_facts
 from threatlens.timeutil import lit_ts, shift
 
 # Signing key of the sample producers; deployments set spark.threatlens.signing.key.
@@ -101,7 +101,7 @@ def ingest_log_lines(spark: SparkSession, tables_dir: str, key: str | None = Non
     write_facts(requests, f"{root}/request_logs", "request_logs", mode="overwrite")
     write_facts(ing.promote_waf_events(accepted), f"{root}/waf_events", "waf_events", mode="overwrite")
     write_facts(ing.dead_letters(judged), f"{root}/dead_letters", "dead_letters", mode="overwrite")
-    return spark.read.parquet(f"{root}/request_logs").select(*ing.REQUEST_COLUMNS)
+    return read_facts(spark, f"{root}/request_logs", requests).select(*ing.REQUEST_COLUMNS)
 
 
 def _dead(spark: SparkSession, tables_dir: str, key, max_skew) -> DataFrame:

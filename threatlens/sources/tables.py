@@ -54,12 +54,21 @@ def write_facts(df: DataFrame, path: str, table: str, time_col: str | None = Non
     time_col = time_col or TIME_COLUMNS.get(table, "timestamp")
     keys = SORT_KEYS.get(table, (time_col,))
     out = df.withColumn("dt", F.to_date(F.col(time_col)))
-    (out.repartition("dt")
+    # Range partitioning on (dt, sort key) splits a heavy day over several
+    # tasks and keeps each output file sorted, so min/max statistics prune well.
+    (out.repartitionByRange("dt", *keys)
         .sortWithinPartitions("dt", *keys)
         .write.mode(mode).partitionBy("dt").parquet(path))
     return path
 
 
+def read_facts(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back a table written by ``write_facts``, also when it holds no rows."""
+    from pyspark.sql import types as T
+    schema = T.StructType([f for f in like.schema.fields if f.name != "dt"] + [T.StructField("dt", T.DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_range(spark: SparkSession, path: str, start=None, end=None, time_col: str = "timestamp") -> DataFrame:
     """Rows of a date-partitioned table with ``start <= time < end``.
 
