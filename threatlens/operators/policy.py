@@ -140,7 +140,7 @@ def audit_concurrency(requests: DataFrame, limit: int = 50, chunk_seconds: int =
     (address, time chunk) plus the total of all earlier chunks, so one busy
     address is spread over as many tasks as it has chunks.
     """
-    start_us = F.unix_micros("timestamp") - (F.greatest(F.col("request_time_ms"), F.lit(0.0)) * 1000).cast("long")
+    start_us = F.unix_micros("timestamp") - F.round(F.greatest(F.col("request_time_ms"), F.lit(0.0)) * 1000).cast("long")
     ev = requests.select("remote_addr", start_us.alias("s"), F.unix_micros("timestamp").alias("e"))
     events = ev.select("remote_addr", F.explode(F.array(
         F.struct(F.col("s").alias("t"), F.lit(0).alias("k"), F.lit(1).alias("d")),
