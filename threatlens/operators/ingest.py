@@ -164,12 +164,15 @@ def drop_replayed_nonces(parsed: DataFrame) -> DataFrame:
                     "first_line_id"))
 
 
-def judge_lines(lines: DataFrame, key: str, max_skew: float = 300) -> DataFrame:
+def judge_lines(lines: DataFrame, key: str, max_skew: float = 300, seen_nonces: DataFrame | None = None) -> DataFrame:
     """Every line with its first failing reason (NULL when accepted) and decoded values.
 
     Order of checks: malformed_json, invalid_hmac, invalid_field,
     stale_timestamp, replayed_nonce. Replays are judged among lines that
     passed the first four checks, in (received_at, line_id) order.
+    ``seen_nonces`` (column ``nonce``) holds nonces accepted before this
+    input, as in earlier micro-batches of a stream; lines carrying one are
+    replays too.
     """
     parsed = parse_log_lines(lines)
     text = parse_access_text(parsed.filter(F.col("source") == "text"))
@@ -192,7 +195,12 @@ def judge_lines(lines: DataFrame, key: str, max_skew: float = 300) -> DataFrame:
     passed = rows.filter(F.col("_reason").isNull()).select(
         "line_id", "received_at", F.col("nonce_text").alias("nonce"))
     replays = replay_marks(passed).filter(F.col("replayed")).select("line_id", F.lit(True).alias("_replayed"))
-    judged = rows.join(replays, "line_id", "left").withColumn(
+    judged = rows.join(replays, "line_id", "left")
+    if seen_nonces is not None:
+        seen = seen_nonces.select(F.col("nonce").alias("_seen")).distinct()
+        judged = (judged.join(seen, judged["nonce_text"] == seen["_seen"], "left")
+                  .withColumn("_replayed", F.col("_replayed") | F.col("_seen").isNotNull()).drop("_seen"))
+    judged = judged.withColumn(
         "reject_reason", F.coalesce(F.col("_reason"), F.when(F.col("_replayed"), F.lit("replayed_nonce"))))
     return judged.drop("_reason", "_replayed")
 
