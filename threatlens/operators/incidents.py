@@ -348,3 +348,34 @@ def incident_evidence(incidents: DataFrame, requests: DataFrame, waf: DataFrame)
 
 def stable_hash(*values) -> str:
     return hashlib.sha256("\u001f".join(str(v) for v in values).encode()).hexdigest()
+
+
+# ---------------------------------------------------------------------------
+# One detection tick against the stored incidents
+
+def rule_attributes(rules: DataFrame) -> DataFrame:
+    """Per rule: name, dedup window, severity and attack type (failed logins are always brute force)."""
+    return rules.select(
+        F.col("id").alias("alert_rule_id"), F.col("name").alias("rule_name"), "dedup_window_seconds",
+        F.col("incident_severity").alias("severity"),
+        F.when(F.col("conditions.metric") == "auth_failure_rate", F.lit("brute_force"))
+        .otherwise(F.col("attack_type")).alias("attack_type"))
+
+
+def match_open_incidents(candidates: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Each candidate with the open incident it folds into, or NULL to open a new one.
+
+    A candidate at ``as_of`` matches an incident of the same site and attack
+    type that is not closed, was seen within the dedup window, and has the
+    same address or none; the most recently opened match wins.
+    """
+    open_inc = incidents.filter(~F.col("status").isin(*CLOSED)).select(
+        F.col("id").alias("_inc_id"), F.col("site_id").alias("_site"), F.col("attack_type").alias("_type"),
+        F.col("source_ip").alias("_ip"), F.col("last_seen").alias("_last"), F.col("opened_at").alias("_opened"))
+    c = candidates.withColumn("_cid", F.monotonically_increasing_id())
+    cond = ((c["site_id"] == open_inc["_site"]) & (c["attack_type"] == open_inc["_type"])
+            & (open_inc["_ip"].isNull() | (open_inc["_ip"] == c["source_ip"]))
+            & (open_inc["_last"] >= c["as_of"] - F.make_dt_interval(secs=c["dedup_window_seconds"])))
+    hits = c.join(open_inc, cond, "inner").groupBy("_cid").agg(
+        F.max(F.struct("_opened", "_inc_id")).alias("_m")).select("_cid", F.col("_m._inc_id").alias("matched_id"))
+    return c.join(hits, "_cid", "left").drop("_cid")

@@ -123,3 +123,69 @@ def scope_to_user(spark: SparkSession, tables_dir: str, username: str | None = N
 def incident_evidence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return inc.incident_evidence(t.incidents, t.request_logs, t.waf_events)
+
+
+def correlate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold the candidates of every 30-second tick over the history into incidents.
+
+    Candidates come from sliding detection over the stored facts; sessions per
+    (site, attack type, address) break where the gap exceeds the rule's dedup
+    window. Returns the incidents with their counts and time span.
+    """
+    from threatlens.operators import sliding as sl
+    t = Tables(spark, tables_dir)
+    rules = t.alert_rules
+    cands = sl.detect_sliding(t.request_logs, t.waf_events, rules)
+    attrs = F.broadcast(inc.rule_attributes(rules))
+    full = cands.join(attrs, "alert_rule_id").withColumn("endpoints_targeted", F.array().cast("array<string>"))
+    return inc.correlate_incidents(full)
+
+
+def detection_cycle(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """One detection tick end to end.
+
+    Evaluates every enabled rule at ``as_of`` (default: the busiest five
+    minutes of WAF events), folds candidates into the stored open incidents
+    or opens new ones, scores new incidents, decides and merges auto blocks,
+    and writes the incident snapshot, blocklist snapshot, timeline entries and
+    notifications. Returns one row per changed incident.
+    """
+    from threatlens.operators import detect as d
+    t = Tables(spark, tables_dir)
+    waf = t.waf_events
+    at = resolve_as_of(as_of, lambda: d.peak_tick(waf, 300))
+    cands = d.evaluate_rules(t.alert_rules, t.request_logs, waf, at)
+    incidents = t.incidents
+    matched = inc.match_open_incidents(cands, incidents)
+    upd = (matched.filter(F.col("matched_id").isNotNull()).groupBy("matched_id")
+           .agg(F.sum("event_count").alias("_add"), F.max("as_of").alias("_t")))
+    updated = (incidents.join(upd, incidents["id"] == upd["matched_id"], "inner")
+               .select("id", "site_id", "attack_type", "severity", "source_ip",
+                       (F.col("event_count") + F.col("_add")).alias("event_count"),
+                       F.col("confidence_score").alias("confidence"), "auto_blocked", "block_ttl_seconds")
+               .withColumn("change", F.lit("updated")))
+    fresh = matched.filter(F.col("matched_id").isNull())
+    opened = fresh.select(
+        inc.incident_id(F.col("site_id"), F.col("attack_type"), F.col("source_ip"), F.col("group_value"),
+                        F.col("alert_rule_id"), F.col("as_of")).alias("id"),
+        "site_id", "attack_type", "severity", F.lit("OPEN").alias("status"), "source_ip", "source_country",
+        F.col("alert_rule_id").alias("rule_id"), "event_count", "endpoints_targeted",
+        F.col("as_of").alias("first_seen"), F.col("as_of").alias("last_seen"), F.col("as_of").alias("opened_at"))
+    live = inc.live_outlier_score(opened, t.ip_reputation)
+    scored = (opened.join(live, "id", "left").withColumn("confidence_score", inc.confidence(
+        inc.severity_points(F.col("severity")), inc.volume_points(F.col("event_count")),
+        F.when(F.col("source_ip").isNull(), F.lit(0)).otherwise(inc.boost_points(F.col("live_score")))))
+        .drop("live_score"))
+    decided = scored.join(inc.decide_auto_blocks(scored).drop("source_ip"), "id")
+    stored = write_snapshot(decided, "incidents_opened")
+    blocking = stored.filter(F.col("auto_blocked"))
+    write_snapshot(bl.upsert_auto_blocks(t.ip_blocklist, blocking), "ip_blocklist")
+    rules = t.alert_rules
+    timeline_base = stored.select("id", "rule_id", "confidence_score", "opened_at", F.lit("OPEN").alias("status"))
+    no_actions = t.analyst_actions.limit(0)
+    write_snapshot(inc.incident_timeline(timeline_base, no_actions, rules), "incident_timeline")
+    write_snapshot(inc.notification_outbox(stored, rules), "notification_outbox")
+    opened_rows = stored.select("id", "site_id", "attack_type", "severity", "source_ip", "event_count",
+                                F.col("confidence_score").alias("confidence"), "auto_blocked", "block_ttl_seconds",
+                                F.lit("opened").alias("change"))
+    return opened_rows.unionByName(updated)
