@@ -103,3 +103,10 @@ def brute_force_to_blocks(spark: SparkSession, tables_dir: str, as_of=None) -> D
     write_snapshot(bl.upsert_auto_blocks(t.ip_blocklist, blocking), "ip_blocklist")
     return stored.select("site_id", "source_ip", "source_country", "event_count",
                          F.col("confidence_score").alias("confidence"), "auto_blocked", "block_ttl_seconds")
+
+
+def detect_sliding_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enabled rule at every 30-second tick over the stored history (the batch twin of the stream)."""
+    from threatlens.operators import sliding as sl
+    t = Tables(spark, tables_dir)
+    return sl.detect_sliding(t.request_logs, t.waf_events, t.alert_rules)
