@@ -2,11 +2,17 @@
 
 Every rule is evaluated at every tick ``t`` (a multiple of 30 s) over its
 window ``[t - W, t)``. Rows are first reduced to *pane facts*: counts per
-30-second pane and detector key. A pane feeds the ``W / 30`` ticks whose
-window covers it, so spreading touches pane aggregates, never raw rows, and
-the hourly baseline of the spike rule costs 120 copies of a per-site pane
-count rather than 120 copies of every request. The same pane facts are
-maintained incrementally by the streaming detector.
+30-second pane and detector key. A pane reaches a run of consecutive ticks,
+so each pane becomes two delta events (+n where its reach starts, -n after it
+ends); a running sum per key over tick indexes then gives segments of ticks
+with a constant count, and only segments that pass a rule's threshold are
+expanded into ticks. Work grows with keys and active panes, not with the
+window length (the spike rule's hour-long baseline costs the same as a
+minute). Distinct-site counts use the same construction twice: per
+(group, site) activity intervals, then their overlap count per group. The
+rule-tag detector needs a windowed maximum, so its (already filtered) panes
+are spread over the ten ticks they reach. The same pane facts are maintained
+incrementally by the streaming detector.
 """
 
 from __future__ import annotations
@@ -62,6 +68,37 @@ def _spread(panes: DataFrame, first: int, last: int) -> DataFrame:
     return panes.withColumn("t", F.explode(F.sequence(F.col("pane") + first, F.col("pane") + last)))
 
 
+def _segments(events: DataFrame, keys, values) -> DataFrame:
+    """Running sums of delta events per key: rows ``[start, end)`` of tick indexes with constant sums.
+
+    The deltas are pre-summed per (key, index) and the running sum is a window
+    per key over indexes; a key has at most two rows per active pane, so the
+    work grows with time span and keys, not with raw rows.
+    """
+    agg = events.groupBy(*keys, "idx").agg(*[F.sum(v).alias(v) for v in values])
+    w = Window.partitionBy(*keys).orderBy("idx")
+    run = agg.select(*keys, F.col("idx").alias("start"), F.lead("idx").over(w).alias("end"),
+                     *[F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(v) for v in values])
+    return run.filter(F.col("end").isNotNull())
+
+
+def _ticks(segments: DataFrame, bounds) -> DataFrame:
+    """One row per tick index of each segment, clamped to the tick bounds."""
+    lo, hi = bounds
+    first = F.col("start") if lo is None else F.greatest(F.col("start"), F.lit(lo))
+    last = F.col("end") - 1 if hi is None else F.least(F.col("end") - 1, F.lit(hi))
+    seg = segments.withColumn("_a", first).withColumn("_b", last).filter(F.col("_a") <= F.col("_b"))
+    return seg.withColumn("t", F.explode(F.sequence("_a", "_b"))).drop("_a", "_b", "start", "end")
+
+
+def _deltas(rows: DataFrame, keys, first: int, last: int, value: Column, name: str, others=()) -> DataFrame:
+    """+value at ``pane + first`` and -value at ``pane + last + 1``: a pane's reach over ticks as deltas."""
+    zeros = [F.lit(0).cast("long").alias(o) for o in others]
+    up = rows.select(*keys, (F.col("pane") + first).alias("idx"), value.cast("long").alias(name), *zeros)
+    down = rows.select(*keys, (F.col("pane") + last + 1).alias("idx"), (-value).cast("long").alias(name), *zeros)
+    return up.unionByName(down)
+
+
 def _top_per_tick(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """At most ``k`` rows per tick; the rank filter runs as a window group limit before the shuffle."""
     w = Window.partitionBy("t").orderBy(*order)
@@ -75,42 +112,53 @@ def _key_order():
     return [F.col(c).asc_nulls_first() for c in KEY3]
 
 
-def _block_rate(p, window, threshold):
-    s = _spread(p.filter(F.col("kind") == "block"), 1, window // TICK)
-    agg = s.groupBy("t", *KEY3).agg(F.sum("n").alias("event_count")).filter(F.col("event_count") >= threshold)
-    return _top_per_tick(agg, [F.col("event_count").desc(), *_key_order()], 50)
+def _counted(p, kind, window, threshold, bounds):
+    rows = p.filter(F.col("kind") == kind)
+    ev = _deltas(rows, KEY3, 1, window // TICK, F.col("n"), "event_count")
+    seg = _segments(ev, KEY3, ["event_count"]).filter(F.col("event_count") >= threshold)
+    return _top_per_tick(_ticks(seg, bounds), [F.col("event_count").desc(), *_key_order()], 50)
+
+
+def _block_rate(p, window, threshold, bounds):
+    return _counted(p, "block", window, threshold, bounds)
 
 
-def _brute(p, window, threshold):
-    s = _spread(p.filter(F.col("kind") == "login"), 1, window // TICK)
-    agg = s.groupBy("t", *KEY3).agg(F.sum("n").alias("event_count")).filter(F.col("event_count") >= threshold)
-    return _top_per_tick(agg, [F.col("event_count").desc(), *_key_order()], 50)
+def _brute(p, window, threshold, bounds):
+    return _counted(p, "login", window, threshold, bounds)
 
 
-def _rule_tag(p, tag, min_score, window=300):
+def _rule_tag(p, tag, min_score, bounds, window=300):
+    # The worst score in a window is not a running sum; tag panes are spread over the ten ticks they reach.
     s = _spread(p.filter((F.col("kind") == "tag") & (F.col("tag") == tag) & (F.col("score") >= min_score)),
                 1, window // TICK)
+    lo, hi = bounds
+    if lo is not None:
+        s = s.filter(F.col("t") >= lo)
+    if hi is not None:
+        s = s.filter(F.col("t") <= hi)
     agg = s.groupBy("t", *KEY3).agg(F.sum("n").alias("event_count"), F.max("score").alias("max_score"))
     return _top_per_tick(agg, [F.col("max_score").desc(), F.col("event_count").desc(), *_key_order()], 50)
 
 
-def _spike(p, window, multiplier, baseline=3600):
-    cur_ticks = window // TICK
-    s = _spread(p.filter(F.col("kind") == "req"), 1, baseline // TICK)
-    s = s.withColumn("_cur", (F.col("t") - F.col("pane")) <= cur_ticks)
-    agg = s.groupBy("t", "site_id").agg(F.sum(F.when(F.col("_cur"), F.col("n"))).alias("event_count"),
-                                        F.sum(F.when(~F.col("_cur"), F.col("n"))).alias("previous"))
-    base = F.col("previous") / F.lit(float(baseline) / float(window))
-    ratio = F.col("event_count") / F.greatest(base, F.lit(1.0))
-    return agg.filter((F.col("event_count") > 0) & (F.col("previous") > 0) & (ratio >= multiplier))
+def _spike(p, window, multiplier, bounds, baseline=3600):
+    cur, base = window // TICK, baseline // TICK
+    rows = p.filter(F.col("kind") == "req").groupBy("site_id", "pane").agg(F.sum("n").alias("n"))
+    ev = (_deltas(rows, ["site_id"], 1, cur, F.col("n"), "event_count", ["previous"])
+          .unionByName(_deltas(rows, ["site_id"], cur + 1, base, F.col("n"), "previous", ["event_count"])))
+    seg = _segments(ev, ["site_id"], ["event_count", "previous"])
+    ratio = F.col("event_count") / F.greatest(F.col("previous") / F.lit(float(baseline) / float(window)), F.lit(1.0))
+    seg = seg.filter((F.col("event_count") > 0) & (F.col("previous") > 0) & (ratio >= multiplier))
+    return _ticks(seg, bounds)
 
 
-def _cross(p, kind, group_col, window, min_sites, k=25):
-    s = _spread(p.filter(F.col("kind") == kind).select(group_col, "site_id", "pane"), 1, window // TICK)
-    distinct = s.select("t", group_col, "site_id").distinct()
-    agg = distinct.groupBy("t", group_col).agg(F.count(F.lit(1)).alias("event_count")).filter(
-        F.col("event_count") >= min_sites)
-    return _top_per_tick(agg, [F.col("event_count").desc(), F.col(group_col).asc_nulls_first()], k)
+def _cross(p, kind, group_col, window, min_sites, bounds, k=25):
+    pres = p.filter(F.col("kind") == kind).select(group_col, "site_id", "pane").distinct()
+    active = _segments(_deltas(pres, [group_col, "site_id"], 1, window // TICK, F.lit(1), "a"),
+                       [group_col, "site_id"], ["a"]).filter(F.col("a") > 0)
+    ev = (active.select(group_col, F.col("start").alias("idx"), F.lit(1).cast("long").alias("event_count"))
+          .unionByName(active.select(group_col, F.col("end").alias("idx"), F.lit(-1).cast("long").alias("event_count"))))
+    seg = _segments(ev, [group_col], ["event_count"]).filter(F.col("event_count") >= min_sites)
+    return _top_per_tick(_ticks(seg, bounds), [F.col("event_count").desc(), F.col(group_col).asc_nulls_first()], k)
 
 
 def _shape(df, rule, site, ip, country, group) -> DataFrame:
@@ -125,29 +173,30 @@ def sliding_candidates(panes: DataFrame, rules: DataFrame, first_tick: int | Non
     """Candidates of every enabled rule at every tick index in ``[first_tick, last_tick]``."""
     spark = panes.sparkSession
     null = F.lit(None).cast("string")
+    bounds = (first_tick, last_tick)
     parts = []
     for rule in enabled_rules(rules):
         c = rule["conditions"]
         metric = c.get("metric")
         thr = c.get("threshold")
         if metric == "waf_block_rate":
-            d = _block_rate(panes, c.get("window_seconds") or 60, thr if thr is not None else 50)
+            d = _block_rate(panes, c.get("window_seconds") or 60, thr if thr is not None else 50, bounds)
             parts.append(_shape(d, rule, F.col("site_id"), F.col("ip"), F.col("country"), F.col("ip")))
         elif metric == "auth_failure_rate":
-            d = _brute(panes, c.get("window_seconds") or 300, thr if thr is not None else 20)
+            d = _brute(panes, c.get("window_seconds") or 300, thr if thr is not None else 20, bounds)
             parts.append(_shape(d, rule, F.col("site_id"), F.col("ip"), F.col("country"), F.col("ip")))
         elif metric == "traffic_spike":
-            d = _spike(panes, c.get("window_seconds") or 300, thr if thr is not None else 3.0)
+            d = _spike(panes, c.get("window_seconds") or 300, thr if thr is not None else 3.0, bounds)
             parts.append(_shape(d, rule, F.col("site_id"), null, null, F.col("site_id")))
         elif metric == "cross_site_ip":
-            d = _cross(panes, "waf", "ip", c.get("window_seconds") or 600, c.get("min_sites") or 2)
+            d = _cross(panes, "waf", "ip", c.get("window_seconds") or 600, c.get("min_sites") or 2, bounds)
             parts.append(_shape(d, rule, F.lit("multi"), F.col("ip"), null, F.col("ip")))
         elif metric == "cross_site_ua":
             d = _cross(panes.withColumnRenamed("text", "agent"), "ua", "agent", c.get("window_seconds") or 600,
-                       c.get("min_sites") or 2)
+                       c.get("min_sites") or 2, bounds)
             parts.append(_shape(d, rule, F.lit("multi"), null, null, F.col("agent")))
         elif metric is None and c.get("rule_tag"):
-            d = _rule_tag(panes, c["rule_tag"], c.get("min_anomaly_score") or 0)
+            d = _rule_tag(panes, c["rule_tag"], c.get("min_anomaly_score") or 0, bounds)
             parts.append(_shape(d, rule, F.col("site_id"), F.col("ip"), F.col("country"), F.col("ip")))
     if not parts:
         return spark.createDataFrame([], "as_of timestamp, alert_rule_id long, site_id string, source_ip string, "
