@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threatlens.timeutil import in_window, lit_ts, shift
+from threatlens.timeutil import lit_ts, shift, slice_window
 
 KEY = ("site_id", "remote_addr", "country_code")
 
@@ -42,7 +42,7 @@ def _rename_key(df: DataFrame) -> DataFrame:
 def detect_block_rate(waf: DataFrame, as_of, window: int = 60, threshold: float = 50,
                       limit: int = 50) -> DataFrame:
     """Sources with at least ``threshold`` WAF blocks in the window, per (site, address, country)."""
-    counts = (waf.filter(in_window("timestamp", as_of, window) & (F.col("action_taken") == "block"))
+    counts = (slice_window(waf, "timestamp", as_of, window).filter(F.col("action_taken") == "block")
               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("event_count"))
               .filter(F.col("event_count") >= F.lit(threshold)))
     top = counts.orderBy(F.col("event_count").desc(), *_key_order()).limit(limit)
@@ -75,7 +75,7 @@ def smallest_distinct(rows: DataFrame, keys, value: str, n: int, alias: str) ->
 def detect_brute_force(requests: DataFrame, as_of, window: int = 300, threshold: float = 20,
                        limit: int = 50, max_endpoints: int = 5) -> DataFrame:
     """Failed logins per (site, address, country) with up to five targeted endpoints."""
-    rows = requests.filter(in_window("timestamp", as_of, window) & failed_login_rows(requests))
+    rows = slice_window(requests, "timestamp", as_of, window).filter(failed_login_rows(requests))
     counts = (rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("event_count"))
               .filter(F.col("event_count") >= F.lit(threshold))
               .orderBy(F.col("event_count").desc(), *_key_order()).limit(limit))
@@ -93,8 +93,8 @@ def detect_brute_force(requests: DataFrame, as_of, window: int = 300, threshold:
 def detect_rule_tag(waf: DataFrame, as_of, tag: str, min_score: int = 0, limit: int = 50,
                     window: int = 300) -> DataFrame:
     """Hits of one rule tag in a fixed five-minute window, ranked by worst score."""
-    rows = waf.filter(in_window("timestamp", as_of, window) & (F.col("rule_tag") == F.lit(tag))
-                      & (F.col("anomaly_score") >= F.lit(min_score)))
+    rows = slice_window(waf, "timestamp", as_of, window).filter(
+        (F.col("rule_tag") == F.lit(tag)) & (F.col("anomaly_score") >= F.lit(min_score)))
     agg = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("event_count"),
                                  F.max("anomaly_score").alias("max_score"))
     top = agg.orderBy(F.col("max_score").desc(), F.col("event_count").desc(), *_key_order()).limit(limit)
@@ -108,7 +108,7 @@ def detect_traffic_spike(requests: DataFrame, as_of, window: int = 300, multipli
     One scan with two conditional counts replaces a self-join of the two periods.
     """
     split = lit_ts(shift(as_of, -window))
-    rows = requests.filter(in_window("timestamp", as_of, baseline_seconds))
+    rows = slice_window(requests, "timestamp", as_of, baseline_seconds)
     agg = rows.groupBy("site_id").agg(
         F.count_if(F.col("timestamp") >= split).alias("event_count"),
         F.count_if(F.col("timestamp") < split).alias("previous"))
@@ -123,7 +123,7 @@ def detect_traffic_spike(requests: DataFrame, as_of, window: int = 300, multipli
 def detect_cross_site_ip(waf: DataFrame, as_of, window: int = 600, min_sites: int = 2,
                          limit: int = 25) -> DataFrame:
     """Addresses with WAF events on at least ``min_sites`` distinct sites."""
-    pairs = waf.filter(in_window("timestamp", as_of, window)).select("remote_addr", "site_id").distinct()
+    pairs = slice_window(waf, "timestamp", as_of, window).select("remote_addr", "site_id").distinct()
     agg = pairs.groupBy("remote_addr").agg(F.array_sort(F.collect_list("site_id")).alias("sites"))
     out = (agg.withColumn("event_count", F.size("sites").cast("long"))
            .filter(F.col("event_count") >= min_sites)
@@ -134,8 +134,7 @@ def detect_cross_site_ip(waf: DataFrame, as_of, window: int = 600, min_sites: in
 def detect_cross_site_ua(requests: DataFrame, as_of, window: int = 600, min_sites: int = 2,
                          limit: int = 25, min_bytes: int = 10, evidence_chars: int = 256) -> DataFrame:
     """User agents longer than ``min_bytes`` bytes seen on several sites, over all requests."""
-    rows = requests.filter(in_window("timestamp", as_of, window)
-                           & (F.octet_length("user_agent") > min_bytes))
+    rows = slice_window(requests, "timestamp", as_of, window).filter(F.octet_length("user_agent") > min_bytes)
     pairs = rows.select("user_agent", "site_id").distinct()
     agg = pairs.groupBy("user_agent").agg(F.array_sort(F.collect_list("site_id")).alias("sites"))
     out = (agg.withColumn("event_count", F.size("sites").cast("long"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.timeutil import in_window, seconds_between
+from threatlens.timeutil import in_window, seconds_between, slice_window
 
 # Severity rank used to pick the severity of the worst-scoring hit, highest first.
 SEVERITY_RANK = ("CRITICAL", "ERROR", "HIGH", "MEDIUM", "WARNING", "NOTICE", "LOW", "INFO")
@@ -24,7 +24,7 @@ def _clamp_hours(hours: int) -> int:
 
 
 def _scope(df: DataFrame, as_of, hours: int, site: str | None) -> DataFrame:
-    rows = df.filter(in_window("timestamp", as_of, _clamp_hours(hours) * 3600))
+    rows = slice_window(df, "timestamp", as_of, _clamp_hours(hours) * 3600)
     if site is not None:
         rows = rows.filter(F.col("site_id") == F.lit(site))
     return rows
@@ -79,7 +79,7 @@ def attack_timeline(waf: DataFrame, as_of, hours: int = 24, interval: str = "1 h
 
 
 def site_risk(waf: DataFrame, as_of, high=SITE_HIGH_SEVERITIES) -> DataFrame:
-    rows = waf.filter(in_window("timestamp", as_of, 24 * 3600))
+    rows = slice_window(waf, "timestamp", as_of, 24 * 3600)
     agg = rows.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(F.col("severity").isin(*high)).alias("high_events"),
@@ -160,7 +160,7 @@ def severity_breakdown(waf: DataFrame) -> DataFrame:
 
 def rule_hit_report(waf: DataFrame, site: str, as_of, days: int = 14, k: int = 30) -> DataFrame:
     """False-positive review: hits, distinct addresses and worst score per rule on one site."""
-    rows = waf.filter((F.col("site_id") == F.lit(site)) & in_window("timestamp", as_of, days * 86400))
+    rows = slice_window(waf, "timestamp", as_of, days * 86400).filter(F.col("site_id") == F.lit(site))
     agg = rows.groupBy("rule_id", "rule_msg", "rule_tag").agg(
         F.count(F.lit(1)).alias("hit_count"), F.count_distinct("remote_addr").alias("ip_count"),
         F.max("anomaly_score").alias("max_score"))

@@ -58,3 +58,25 @@ def epoch_floor(col: Column, seconds: int) -> Column:
     step = seconds * 1_000_000
     micros = F.unix_micros(col)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+
+def slice_range(df, col: str, start, end, partition_col: str = "dt"):
+    """Rows with ``start <= col < end``.
+
+    Fact tables stored by ``write_facts`` carry a ``dt`` partition column
+    holding the UTC date of their event time; for the event-time column the
+    matching date bounds are added as well, so the scan skips whole date
+    partitions instead of reading every file.
+    """
+    cond = in_range(col, start, end)
+    if col == "timestamp" and partition_col in df.columns:
+        if start is not None:
+            cond = cond & (F.col(partition_col) >= F.lit(to_instant(start).date()))
+        if end is not None:
+            cond = cond & (F.col(partition_col) <= F.lit(to_instant(end).date()))
+    return df.filter(cond)
+
+
+def slice_window(df, col: str, as_of, seconds: float):
+    """Rows with ``as_of - seconds <= col < as_of``, pruning date partitions when present."""
+    return slice_range(df, col, shift(as_of, -seconds), as_of)
