@@ -68,3 +68,13 @@ def test_merged_rollup_slices_equal_one_shot(spark, sf0001):
     assert merged.exceptAll(rep.daily_ip_rollup(waf)).count() == 0
     merged_h = rep.merge_hourly(rep.hourly_attacks(early), rep.hourly_attacks(late))
     assert merged_h.exceptAll(rep.hourly_attacks(waf)).count() == 0
+
+
+def test_incident_stream_fold_equals_batch_sessions(spark, sf0001):
+    from threatlens.plans import response, streams
+
+    batch = response.correlate_incidents(spark, sf0001)
+    stream = streams.incident_session_stream(spark, sf0001)
+    cols = ["site_id", "attack_type", "source_ip", "first_seen", "last_seen", "event_count"]
+    assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(stream.select(*cols)).count() == 0

@@ -69,3 +69,32 @@ def detect_sliding_stream(spark: SparkSession, tables_dir: str, watermark_second
         st.flush_detection(spark, root, rules, bounds[1])
     return st.read_candidates(spark, root).select(
         "as_of", "alert_rule_id", "site_id", "source_ip", "source_country", "group_value", "event_count")
+
+
+def incident_session_stream(spark: SparkSession, tables_dir: str, watermark: str = "10 minutes") -> DataFrame:
+    """Incidents kept current from the detection candidates and analysts' closures, both read as streams.
+
+    The candidates are the output of the streaming detector (run first); the
+    fold keeps per-(site, attack type) state with event-time timeouts and
+    writes every change; the result is the latest state of each incident.
+    """
+    from threatlens.operators.incidents import rule_attributes
+    from threatlens.streaming import incidents as si
+
+    t = Tables(spark, tables_dir)
+    detect_sliding_stream(spark, tables_dir)
+    det_root, _ = _places(spark, "detection", tables_dir)
+    root, ckpt = _places(spark, "incidents", tables_dir)
+    cand_path = f"{det_root}/candidates"
+    cands = spark.readStream.schema(spark.read.parquet(cand_path).schema).parquet(cand_path)
+    actions = st.table_stream(spark, table_path(tables_dir, "analyst_actions"))
+    events = si.candidate_events(cands, rule_attributes(t.alert_rules)).unionByName(
+        si.closure_events(actions, t.incidents))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        st._write_batch(batch, root, "changes", batch_id)
+
+    q = (si.incident_updates(events, watermark).writeStream.foreachBatch(write)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return si.current_incidents(spark.read.schema(si.OUTPUT_SCHEMA + ", batch_id long").parquet(f"{root}/changes"))
