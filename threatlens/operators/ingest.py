@@ -315,13 +315,20 @@ def infer_attack_tags(parsed: DataFrame, prefix: str = "waf/") -> DataFrame:
 # Accepted rows
 
 def canonical_addresses(df: DataFrame, col: str, out: str = "client_ip") -> DataFrame:
-    """Add the canonical form of ``col``: dotted IPv4 stays JVM-side, the rest is looked up once per distinct value."""
-    plain = is_dotted_ipv4(F.col(col))
-    others = (df.filter(~plain).select(col).distinct()
+    """Add the canonical form of ``col``.
+
+    Plain dotted IPv4 (the bulk of traffic, flooding addresses included) is
+    already canonical and never leaves its partition. Only the other rows are
+    joined with a lookup built once per distinct value, so the shuffle covers
+    the minority of rows and no hot address.
+    """
+    plain = F.coalesce(is_dotted_ipv4(F.col(col)), F.lit(False))
+    others = df.filter(~plain)
+    lookup = (others.select(col).distinct()
               .withColumn("_c", canonical_udf(F.col(col)))
-              .select(F.col(col).alias("_addr"), F.col("_c.client_ip").alias("_canon")))
-    joined = df.join(others, df[col] == others["_addr"], "left")
-    return joined.withColumn(out, F.when(plain, F.col(col)).otherwise(F.col("_canon"))).drop("_addr", "_canon")
+              .select(F.col(col).alias("_addr"), F.col("_c.client_ip").alias(out)))
+    resolved = others.join(lookup, others[col].eqNullSafe(lookup["_addr"]), "left").drop("_addr")
+    return df.filter(plain).withColumn(out, F.col(col)).unionByName(resolved)
 
 
 def accepted_requests(judged: DataFrame) -> DataFrame:
