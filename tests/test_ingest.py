@@ -95,3 +95,17 @@ def test_every_line_is_accepted_or_rejected_once(spark, sf0001):
     assert set(r[0] for r in dead.join(judged, "line_id").select("reject_reason").distinct().collect()) <= set(
         ing.REJECT_REASONS)
     assert judged.filter(F.col("reject_reason").isNull()).count() == accepted.count()
+
+
+def test_raw_log_files_feed_the_same_judging(spark, tmp_path):
+    from threatlens.sources.logs import read_raw_logs
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # Made-up gateway lines: one good event, one truncated line.
+    good = json.dumps({"timestamp": datetime.now(timezone.utc).isoformat(), "status_code": 200, "uri": "/"})
+    (folder / "a.log").write_text(good + "\n" + '{"status_code": 2' + "\n")
+    lines = read_raw_logs(spark, str(folder))
+    judged = {r.value: r.reject_reason for r in ing.judge_lines(lines, KEY).collect()}
+    assert judged == {good: None, '{"status_code": 2': "malformed_json"}
+    assert lines.select("line_id").distinct().count() == 2

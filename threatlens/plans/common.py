@@ -18,11 +18,15 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = prepare(spark)
         self.dir = tables_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read(self.spark, self.dir, name)
+        # One reader per table and job: the file listing and footer reads happen once.
+        if name not in self._frames:
+            self._frames[name] = read(self.spark, self.dir, name)
+        return self._frames[name]
 
 
 def end_of_data(df: DataFrame, col: str = "timestamp"):

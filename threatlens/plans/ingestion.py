@@ -95,12 +95,13 @@ def ingest_log_lines(spark: SparkSession, tables_dir: str, key: str | None = Non
     ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     judged = _judged(spark, tables_dir, key, max_skew).checkpoint(eager=True)
-    accepted = ing.accepted_requests(judged).checkpoint(eager=True)
+    accepted = ing.accepted_requests(judged).persist()
     root = _ingest_root(spark, tables_dir)
     requests = accepted.select(*ing.REQUEST_COLUMNS)
     write_facts(requests, f"{root}/request_logs", "request_logs", mode="overwrite")
     write_facts(ing.promote_waf_events(accepted), f"{root}/waf_events", "waf_events", mode="overwrite")
     write_facts(ing.dead_letters(judged), f"{root}/dead_letters", "dead_letters", mode="overwrite")
+    accepted.unpersist()
     return read_facts(spark, f"{root}/request_logs", requests).select(*ing.REQUEST_COLUMNS)
 
 
