@@ -83,10 +83,14 @@ def latest_ip_scores(reputation: DataFrame) -> DataFrame:
 
 
 def recent_latest_features(features: DataFrame, as_of, hours: int = 48) -> DataFrame:
-    """Newest feature versions with ``as_of - hours <= computed_at <= as_of``."""
-    rows = features.filter((F.col("computed_at") >= lit_ts(shift(as_of, -hours * 3600)))
-                           & (F.col("computed_at") <= lit_ts(as_of)))
-    return latest_ip_features(rows)
+    """Newest feature versions whose ``computed_at`` lies in ``[as_of - hours, as_of]``.
+
+    The newest version is taken first, as a reader of the deduplicated table
+    sees it, and then the time filter applies.
+    """
+    latest = latest_ip_features(features)
+    return latest.filter((F.col("computed_at") >= lit_ts(shift(as_of, -hours * 3600)))
+                         & (F.col("computed_at") <= lit_ts(as_of)))
 
 
 def training_vectors(feature_rows: DataFrame, min_ips: int = 50) -> DataFrame:

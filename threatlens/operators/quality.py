@@ -38,11 +38,11 @@ def sample_moments(col: str) -> list[Column]:
 
 
 def check_distribution(features: DataFrame, start=None, end=None) -> DataFrame:
+    rows = latest_ip_features(features)
     if start is not None:
-        features = features.filter(F.col("computed_at") >= lit_ts(start))
+        rows = rows.filter(F.col("computed_at") >= lit_ts(start))
     if end is not None:
-        features = features.filter(F.col("computed_at") <= lit_ts(end))
-    rows = latest_ip_features(features)
+        rows = rows.filter(F.col("computed_at") <= lit_ts(end))
     agg = rows.agg(*sample_moments("request_rate"), F.avg("unique_endpoints").alias("mean_endpoints"))
     passed = F.coalesce((F.col("variance") > 0.0001) & (F.abs(F.col("skewness")) > 0.01), F.lit(False))
     return agg.withColumn("passed", passed)

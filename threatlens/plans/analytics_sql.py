@@ -101,8 +101,8 @@ SELECT * FROM (
                                  ORDER BY computed_at DESC, request_count DESC, error_rate DESC, attack_pct DESC,
                                           request_rate DESC, unique_endpoints DESC, hour_of_day DESC,
                                           ua_count DESC) rn
-    FROM ip_features WHERE computed_at >= {FEAT_END} - INTERVAL 48 HOUR AND computed_at <= {FEAT_END})
-WHERE rn = 1
+    FROM ip_features)
+WHERE rn = 1 AND computed_at >= {FEAT_END} - INTERVAL 48 HOUR AND computed_at <= {FEAT_END}
 """
 
 TRAINING_STATS_SQL = f"""
