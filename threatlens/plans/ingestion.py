@@ -12,7 +12,7 @@ from threatlens.operators import ingest as ing
 from threatlens.operators import reports as rep
 from threatlens.plans.common import Tables, end_of_data, resolve_as_of
 from threatlens.session import new_version_path, output_root
-from threatlens.sources.tables import read_facts, read_range, write_facts
+from threatlens.sources.tables import read_facts, read_range, spread_input, write_facts
 from threatlens.timeutil import lit_ts, shift
 
 # Signing key of the sample producers; deployments set spark.threatlens.signing.key.
@@ -26,7 +26,7 @@ def signing_key(spark: SparkSession, key: str | None) -> str:
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = ing.parse_log_lines(Tables(spark, tables_dir).log_lines)
+    parsed = ing.parse_log_lines(_lines(spark, tables_dir))
     return parsed.select("line_id", "source", "is_json", "dialect", "fields")
 
 
@@ -36,20 +36,24 @@ def parse_access_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_signatures(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
-    parsed = ing.parse_log_lines(Tables(spark, tables_dir).log_lines)
+    parsed = ing.parse_log_lines(_lines(spark, tables_dir))
     return ing.verify_signatures(parsed, signing_key(spark, key)).select("line_id", "source", "valid", "reason")
 
 
 def reject_stale_events(spark: SparkSession, tables_dir: str, max_skew: float = 300) -> DataFrame:
-    return ing.reject_stale(ing.parse_log_lines(Tables(spark, tables_dir).log_lines), max_skew)
+    return ing.reject_stale(ing.parse_log_lines(_lines(spark, tables_dir)), max_skew)
 
 
 def drop_replayed_nonces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.drop_replayed_nonces(ing.parse_log_lines(Tables(spark, tables_dir).log_lines))
+    return ing.drop_replayed_nonces(ing.parse_log_lines(_lines(spark, tables_dir)))
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_input(Tables(spark, tables_dir).log_lines)
 
 
 def _judged(spark: SparkSession, tables_dir: str, key, max_skew) -> DataFrame:
-    return ing.judge_lines(Tables(spark, tables_dir).log_lines, signing_key(spark, key), max_skew)
+    return ing.judge_lines(_lines(spark, tables_dir), signing_key(spark, key), max_skew)
 
 
 def dead_letter_rows(spark: SparkSession, tables_dir: str, key: str | None = None, max_skew: float = 300) -> DataFrame:
@@ -57,7 +61,7 @@ def dead_letter_rows(spark: SparkSession, tables_dir: str, key: str | None = Non
 
 
 def normalize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.normalize_requests(ing.parse_log_lines(Tables(spark, tables_dir).log_lines))
+    return ing.normalize_requests(ing.parse_log_lines(_lines(spark, tables_dir)))
 
 
 def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_attack_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.infer_attack_tags(ing.parse_log_lines(Tables(spark, tables_dir).log_lines))
+    return ing.infer_attack_tags(ing.parse_log_lines(_lines(spark, tables_dir)))
 
 
 def promote_waf_events(spark: SparkSession, tables_dir: str, key: str | None = None,
