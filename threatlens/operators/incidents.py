@@ -354,12 +354,17 @@ def stable_hash(*values) -> str:
 # One detection tick against the stored incidents
 
 def rule_attributes(rules: DataFrame) -> DataFrame:
-    """Per rule: name, dedup window, severity and attack type (failed logins are always brute force)."""
-    return rules.select(
-        F.col("id").alias("alert_rule_id"), F.col("name").alias("rule_name"), "dedup_window_seconds",
-        F.col("incident_severity").alias("severity"),
-        F.when(F.col("conditions.metric") == "auth_failure_rate", F.lit("brute_force"))
-        .otherwise(F.col("attack_type")).alias("attack_type"))
+    """Per enabled rule: name, dedup window, severity and attack type (failed logins are always brute force).
+
+    Built from the collected rule list, so its size is the rule count and it
+    can be broadcast safely.
+    """
+    from threatlens.operators.detect import enabled_rules
+    rows = [(r["id"], r["name"], r["dedup_window_seconds"], r["incident_severity"],
+             "brute_force" if (r["conditions"] or {}).get("metric") == "auth_failure_rate" else r["attack_type"])
+            for r in enabled_rules(rules)]
+    return rules.sparkSession.createDataFrame(
+        rows, "alert_rule_id long, rule_name string, dedup_window_seconds int, severity string, attack_type string")
 
 
 def match_open_incidents(candidates: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -367,15 +372,22 @@ def match_open_incidents(candidates: DataFrame, incidents: DataFrame) -> DataFra
 
     A candidate at ``as_of`` matches an incident of the same site and attack
     type that is not closed, was seen within the dedup window, and has the
-    same address or none; the most recently opened match wins.
+    same address or none; the most recently opened match wins. Incidents with
+    an address are found by an equi-join on (site, type, address); incidents
+    without one (spikes, agents) by an equi-join on (site, type).
     """
     open_inc = incidents.filter(~F.col("status").isin(*CLOSED)).select(
         F.col("id").alias("_inc_id"), F.col("site_id").alias("_site"), F.col("attack_type").alias("_type"),
         F.col("source_ip").alias("_ip"), F.col("last_seen").alias("_last"), F.col("opened_at").alias("_opened"))
     c = candidates.withColumn("_cid", F.monotonically_increasing_id())
-    cond = ((c["site_id"] == open_inc["_site"]) & (c["attack_type"] == open_inc["_type"])
-            & (open_inc["_ip"].isNull() | (open_inc["_ip"] == c["source_ip"]))
+    base = ((c["site_id"] == open_inc["_site"]) & (c["attack_type"] == open_inc["_type"])
             & (open_inc["_last"] >= c["as_of"] - F.make_dt_interval(secs=c["dedup_window_seconds"])))
-    hits = c.join(open_inc, cond, "inner").groupBy("_cid").agg(
-        F.max(F.struct("_opened", "_inc_id")).alias("_m")).select("_cid", F.col("_m._inc_id").alias("matched_id"))
+    with_ip = open_inc.filter(F.col("_ip").isNotNull())
+    no_ip = open_inc.filter(F.col("_ip").isNull())
+    by_ip = c.join(with_ip, base & (with_ip["_ip"] == c["source_ip"]), "inner")
+    by_site = c.join(no_ip, (c["site_id"] == no_ip["_site"]) & (c["attack_type"] == no_ip["_type"])
+                     & (no_ip["_last"] >= c["as_of"] - F.make_dt_interval(secs=c["dedup_window_seconds"])), "inner")
+    cols = ["_cid", "_opened", "_inc_id"]
+    hits = (by_ip.select(*cols).unionByName(by_site.select(*cols)).groupBy("_cid")
+            .agg(F.max(F.struct("_opened", "_inc_id")).alias("_m")).select("_cid", F.col("_m._inc_id").alias("matched_id")))
     return c.join(hits, "_cid", "left").drop("_cid")
