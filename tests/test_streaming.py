@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -78,3 +79,26 @@ def test_incident_stream_fold_equals_batch_sessions(spark, sf0001):
     cols = ["site_id", "attack_type", "source_ip", "first_seen", "last_seen", "event_count"]
     assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(stream.select(*cols)).count() == 0
+
+
+@pytest.mark.parametrize("delay", [3600, 40 * 86400])
+def test_detection_stream_over_several_batches_equals_batch(spark, sf0001, tmp_path, delay):
+    from threatlens.operators import sliding
+
+    req = spark.read.parquet(os.path.join(sf0001, "request_logs.parquet"))
+    waf = spark.read.parquet(os.path.join(sf0001, "waf_events.parquet"))
+    rules = spark.read.parquet(os.path.join(sf0001, "alert_rules.parquet"))
+    src_r, src_w = str(tmp_path / "req"), str(tmp_path / "waf")
+    for df, dst in ((req, src_r), (waf, src_w)):
+        staged = df.withColumn("_p", F.ntile(3).over(Window.orderBy("timestamp")))
+        for p in (1, 2, 3):
+            staged.filter(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(dst)
+    root, ckpt = str(tmp_path / "det"), str(tmp_path / "detc")
+    q = st.detection_stream(st.table_stream(spark, src_r, 1), st.table_stream(spark, src_w, 1), rules, root, ckpt,
+                            watermark_seconds=delay)
+    q.awaitTermination()
+    st.flush_detection(spark, root, rules, sliding.tick_bounds(req, waf)[1])
+    got = st.read_candidates(spark, root)
+    want = sliding.detect_sliding(req, waf, rules)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
