@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,23 @@ REQUIRED_CONF = {
 }
 
 
+def ship_code() -> None:
+    """Send this package's Arrow-batched helpers to Python workers by value.
+
+    Workers then need no installed copy of the package: the few functions
+    that run inside tasks travel with the task, as closures do.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators depend on to a running session."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_code()
     return spark
 
 
@@ -37,6 +50,7 @@ def build_session(master: str = "local[*]", app: str = "threatlens", shuffle_par
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
+    ship_code()
     return builder.getOrCreate()
 
 
