@@ -51,14 +51,14 @@ def test_first_failing_reason_in_order(spark):
         (7, "gateway", T0, json.dumps({"timestamp": "2026-03-01T12:00:00+00:00", "status_code": 403,
                                        "uri": "/.env", "remote_addr": "10.0.0.1, 10.0.0.2", "waf_score": 0})),
     ]
-    judged = ing.judge_lines(spark.createDataFrame(rows, LINES), KEY)
-    reasons = {r.line_id: r.reject_reason for r in judged.collect()}
+    screened = ing.screen_lines(spark.createDataFrame(rows, LINES), KEY)
+    reasons = {r.line_id: r.reject_reason for r in screened.collect()}
     assert reasons == {1: "malformed_json", 2: "invalid_hmac", 3: "invalid_field", 4: "stale_timestamp",
                        5: None, 6: "replayed_nonce", 7: None}
-    acc = {r.line_id: r for r in ing.accepted_requests(judged).collect()}
+    acc = {r.line_id: r for r in ing.accepted_requests(screened).collect()}
     assert acc[7].waf_score == 5 and acc[7].label == "attack" and acc[7].waf_action == "block"
     assert acc[7].remote_addr == "10.0.0.1"
-    waf = ing.promote_waf_events(ing.accepted_requests(judged)).collect()
+    waf = ing.promote_waf_events(ing.accepted_requests(screened)).collect()
     assert [(w.line_id, w.rule_tag, w.severity, w.action_taken) for w in waf] == [(7, "waf/scanner", "HIGH", "block")]
 
 
@@ -86,18 +86,18 @@ def test_access_text_parsing(spark):
 
 def test_every_line_is_accepted_or_rejected_once(spark, sf0001):
     lines = spark.read.parquet(os.path.join(sf0001, "log_lines.parquet"))
-    judged = ing.judge_lines(lines, "fixture-signing-key").cache()
-    accepted = ing.accepted_requests(judged).select("line_id")
-    dead = ing.dead_letters(judged).select("line_id")
+    screened = ing.screen_lines(lines, "fixture-signing-key").cache()
+    accepted = ing.accepted_requests(screened).select("line_id")
+    dead = ing.dead_letters(screened).select("line_id")
     total = lines.count()
     assert accepted.count() + dead.count() == total
     assert accepted.union(dead).distinct().count() == total
-    assert set(r[0] for r in dead.join(judged, "line_id").select("reject_reason").distinct().collect()) <= set(
+    assert set(r[0] for r in dead.join(screened, "line_id").select("reject_reason").distinct().collect()) <= set(
         ing.REJECT_REASONS)
-    assert judged.filter(F.col("reject_reason").isNull()).count() == accepted.count()
+    assert screened.filter(F.col("reject_reason").isNull()).count() == accepted.count()
 
 
-def test_raw_log_files_feed_the_same_judging(spark, tmp_path):
+def test_raw_log_files_feed_the_same_screening(spark, tmp_path):
     from threatlens.sources.logs import read_raw_logs
 
     folder = tmp_path / "logs"
@@ -106,6 +106,6 @@ def test_raw_log_files_feed_the_same_judging(spark, tmp_path):
     good = json.dumps({"timestamp": datetime.now(timezone.utc).isoformat(), "status_code": 200, "uri": "/"})
     (folder / "a.log").write_text(good + "\n" + '{"status_code": 2' + "\n")
     lines = read_raw_logs(spark, str(folder))
-    judged = {r.value: r.reject_reason for r in ing.judge_lines(lines, KEY).collect()}
-    assert judged == {good: None, '{"status_code": 2': "malformed_json"}
+    screened = {r.value: r.reject_reason for r in ing.screen_lines(lines, KEY).collect()}
+    assert screened == {good: None, '{"status_code": 2': "malformed_json"}
     assert lines.select("line_id").distinct().count() == 2

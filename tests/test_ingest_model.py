@@ -1,4 +1,4 @@
-"""The whole line-judging pipeline against a plain-Python model, line by line, on the stored samples."""
+"""The whole line-screening pipeline against a plain-Python model, line by line, on the stored samples."""
 
 import hashlib
 import hmac
@@ -28,7 +28,7 @@ def _text(v):
         return v
     if isinstance(v, (dict, list)):
         return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-    return None  # numbers keep their literal text; filled in from the raw pairs below
+    return None
 
 
 def decode(value):
@@ -111,16 +111,16 @@ def model(lines):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_judging_matches_python_model(spark, data_dir, folder):
+def test_screening_matches_python_model(spark, data_dir, folder):
     path = os.path.join(data_dir, folder, "log_lines.parquet")
     lines = spark.read.parquet(path)
     rows = [(r.line_id, r.source, r.received_at, r.value) for r in lines.collect()]
     want = model(rows)
-    judged = ing.judge_lines(lines, KEY)
-    got = {r.line_id: r.reject_reason for r in judged.select("line_id", "reject_reason").collect()}
+    screened = ing.screen_lines(lines, KEY)
+    got = {r.line_id: r.reject_reason for r in screened.select("line_id", "reject_reason").collect()}
     diff = {k: (got[k], want[k][0]) for k in want if got[k] != want[k][0]}
     assert not diff, list(diff.items())[:5]
-    accepted = {r.line_id: r for r in ing.accepted_requests(judged).collect()}
+    accepted = {r.line_id: r for r in ing.accepted_requests(screened).collect()}
     for line_id, r in accepted.items():
         fields = want[line_id][1]
         if fields is None:

@@ -30,7 +30,7 @@ def test_no_row_at_a_time_python(spark, sf0001):
     lines = spark.read.parquet(os.path.join(sf0001, "log_lines.parquet"))
     waf = spark.read.parquet(os.path.join(sf0001, "waf_events.parquet"))
     nets = spark.read.parquet(os.path.join(sf0001, "geo_networks.parquet"))
-    plans = [plan_of(ingest.accepted_requests(ingest.judge_lines(lines, "k"))),
+    plans = [plan_of(ingest.accepted_requests(ingest.screen_lines(lines, "k"))),
              plan_of(enrich.attacks_by_country(waf, nets, AS_OF)),
              plan_of(reports.daily_ip_rollup(waf))]
     assert all("BatchEvalPython" not in p for p in plans)

@@ -36,7 +36,7 @@ def test_ingest_stream_equals_batch_with_restart(spark, sf0001, tmp_path):
         spark.read.parquet(f"{staged}/part={p:03d}").write.mode("append").parquet(src)
     st.ingest_stream(st.table_stream(spark, src, max_files_per_trigger=1), out, ckpt, KEY).awaitTermination()
     got = st.read_ingested(spark, out).select(*ing.REQUEST_COLUMNS)
-    want = ing.accepted_requests(ing.judge_lines(lines, KEY)).select(*ing.REQUEST_COLUMNS)
+    want = ing.accepted_requests(ing.screen_lines(lines, KEY)).select(*ing.REQUEST_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     dead = st.read_ingested(spark, out, "dead_letters")

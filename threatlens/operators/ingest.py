@@ -164,11 +164,11 @@ def drop_replayed_nonces(parsed: DataFrame) -> DataFrame:
                     "first_line_id"))
 
 
-def judge_lines(lines: DataFrame, key: str, max_skew: float = 300, seen_nonces: DataFrame | None = None) -> DataFrame:
+def screen_lines(lines: DataFrame, key: str, max_skew: float = 300, seen_nonces: DataFrame | None = None) -> DataFrame:
     """Every line with its first failing reason (NULL when accepted) and decoded values.
 
     Order of checks: malformed_json, invalid_hmac, invalid_field,
-    stale_timestamp, replayed_nonce. Replays are judged among lines that
+    stale_timestamp, replayed_nonce. Replays are screened among lines that
     passed the first four checks, in (received_at, line_id) order.
     ``seen_nonces`` (column ``nonce``) holds nonces accepted before this
     input, as in earlier micro-batches of a stream; lines carrying one are
@@ -195,21 +195,21 @@ def judge_lines(lines: DataFrame, key: str, max_skew: float = 300, seen_nonces:
     passed = rows.filter(F.col("_reason").isNull()).select(
         "line_id", "received_at", F.col("nonce_text").alias("nonce"))
     replays = replay_marks(passed).filter(F.col("replayed")).select("line_id", F.lit(True).alias("_replayed"))
-    judged = rows.join(replays, "line_id", "left")
+    screened = rows.join(replays, "line_id", "left")
     if seen_nonces is not None:
         seen = seen_nonces.select(F.col("nonce").alias("_seen")).distinct()
-        judged = (judged.join(seen, judged["nonce_text"] == seen["_seen"], "left")
+        screened = (screened.join(seen, screened["nonce_text"] == seen["_seen"], "left")
                   .withColumn("_replayed", F.col("_replayed") | F.col("_seen").isNotNull()).drop("_seen"))
-    judged = judged.withColumn(
+    screened = screened.withColumn(
         "reject_reason", F.coalesce(F.col("_reason"), F.when(F.col("_replayed"), F.lit("replayed_nonce"))))
-    return judged.drop("_reason", "_replayed")
+    return screened.drop("_reason", "_replayed")
 
 
-def dead_letters(judged: DataFrame) -> DataFrame:
+def dead_letters(screened: DataFrame) -> DataFrame:
     """Rejected lines as written to the dead-letter table."""
     def text_of(name: str) -> Column:
         return F.coalesce(f(name), F.lit(""))
-    return judged.filter(F.col("reject_reason").isNotNull()).select(
+    return screened.filter(F.col("reject_reason").isNotNull()).select(
         "line_id", text_of("server_id").alias("server_id"), text_of("site_id").alias("site_id"),
         text_of("nonce").alias("nonce"), text_of("timestamp").alias("original_timestamp"), "reject_reason",
         F.col("received_at").alias("rejected_at"), F.col("value").alias("raw_payload"))
@@ -331,9 +331,9 @@ def canonical_addresses(df: DataFrame, col: str, out: str = "client_ip") -> Data
     return df.filter(plain).withColumn(out, F.col(col)).unionByName(resolved)
 
 
-def accepted_requests(judged: DataFrame) -> DataFrame:
+def accepted_requests(screened: DataFrame) -> DataFrame:
     """Request rows of accepted lines, with the columns of the stored request table."""
-    ok = judged.filter(F.col("reject_reason").isNull())
+    ok = screened.filter(F.col("reject_reason").isNull())
     is_text = F.col("source") == "text"
     fwd = F.trim(F.split(F.col("t_forwarded"), ",").getItem(0))
     text_addr = F.when(_nonempty(fwd) & (fwd != "-"), F.col("t_forwarded")).otherwise(F.col("t_peer"))

@@ -52,12 +52,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_input(Tables(spark, tables_dir).log_lines)
 
 
-def _judged(spark: SparkSession, tables_dir: str, key, max_skew) -> DataFrame:
-    return ing.judge_lines(_lines(spark, tables_dir), signing_key(spark, key), max_skew)
+def _screened(spark: SparkSession, tables_dir: str, key, max_skew) -> DataFrame:
+    return ing.screen_lines(_lines(spark, tables_dir), signing_key(spark, key), max_skew)
 
 
 def dead_letter_rows(spark: SparkSession, tables_dir: str, key: str | None = None, max_skew: float = 300) -> DataFrame:
-    return ing.dead_letters(_judged(spark, tables_dir, key, max_skew))
+    return ing.dead_letters(_screened(spark, tables_dir, key, max_skew))
 
 
 def normalize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def infer_attack_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def promote_waf_events(spark: SparkSession, tables_dir: str, key: str | None = None,
                        max_skew: float = 300) -> DataFrame:
-    accepted = ing.accepted_requests(_judged(spark, tables_dir, key, max_skew))
+    accepted = ing.accepted_requests(_screened(spark, tables_dir, key, max_skew))
     return ing.promote_waf_events(accepted).select(
         "line_id", "event_id", "request_id", "site_id", "timestamp", "remote_addr", "country_code", "rule_id",
         "rule_msg", "rule_tag", "severity", "anomaly_score", "action_taken")
@@ -92,25 +92,25 @@ def ingest_log_lines(spark: SparkSession, tables_dir: str, key: str | None = Non
 
     Writes request facts partitioned by event date, promoted WAF events and
     dead letters partitioned by day. Partitions are overwritten dynamically,
-    so re-running on the same input writes no duplicates. The judged lines are
+    so re-running on the same input writes no duplicates. The screened lines are
     checkpointed once so the three sinks do not re-run the decoding.
     """
     from threatlens.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    judged = _judged(spark, tables_dir, key, max_skew).checkpoint(eager=True)
-    accepted = ing.accepted_requests(judged).persist()
+    screened = _screened(spark, tables_dir, key, max_skew).checkpoint(eager=True)
+    accepted = ing.accepted_requests(screened).persist()
     root = _ingest_root(spark, tables_dir)
     requests = accepted.select(*ing.REQUEST_COLUMNS)
     write_facts(requests, f"{root}/request_logs", "request_logs", mode="overwrite")
     write_facts(ing.promote_waf_events(accepted), f"{root}/waf_events", "waf_events", mode="overwrite")
-    write_facts(ing.dead_letters(judged), f"{root}/dead_letters", "dead_letters", mode="overwrite")
+    write_facts(ing.dead_letters(screened), f"{root}/dead_letters", "dead_letters", mode="overwrite")
     accepted.unpersist()
     return read_facts(spark, f"{root}/request_logs", requests).select(*ing.REQUEST_COLUMNS)
 
 
 def _dead(spark: SparkSession, tables_dir: str, key, max_skew) -> DataFrame:
-    return ing.dead_letters(_judged(spark, tables_dir, key, max_skew))
+    return ing.dead_letters(_screened(spark, tables_dir, key, max_skew))
 
 
 def dead_letters_by_reason(spark: SparkSession, tables_dir: str, as_of=None, key: str | None = None,
