@@ -45,6 +45,20 @@ def test_leaky_bucket_matches_model(spark, events):
         assert math.isclose(got[k][0], want[k][0], abs_tol=1e-9) and got[k][1] == want[k][1]
 
 
+def test_leaky_bucket_across_pauses_and_chunks(spark):
+    rng = random.Random(2)
+    rows, t = [], T0
+    for i in range(400):
+        t = t + timedelta(milliseconds=rng.choice([1, 5, 20, 2500, 70000, 200000]))
+        rows.append((f"r{i:04d}", t, rng.choice(["a", "b"]), rng.choice(["login", "global", "api"])))
+    df = spark.createDataFrame(rows, "request_id string, timestamp timestamp, remote_addr string, zone string")
+    got = {r.request_id: (r.excess, r.limited) for r in pol.audit_rate_limits(df).collect()}
+    want = bucket_model(rows)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert math.isclose(got[k][0], want[k][0], abs_tol=1e-9) and got[k][1] == want[k][1], k
+
+
 def test_concurrency_matches_brute_force(spark):
     rng = random.Random(11)
     rows = []
