@@ -119,7 +119,9 @@ def bridge_waf_events(requests: DataFrame, waf: DataFrame, as_of, hours: int = 2
     """Scored requests with no matching WAF event in the window become WAF events.
 
     ``match='any'`` skips a request when any WAF event carries its request id;
-    ``'bridge_only'`` only when a bridged (``nginx_waf``) event does.
+    ``'bridge_only'`` only when a bridged (``nginx_waf``) event does. When the
+    requests carry ``_row_key`` (the stored row's file and position), repeated
+    copies get distinct event ids from it; otherwise copies are numbered.
     """
     window = in_window("timestamp", as_of, hours * 3600)
     scored = requests.filter(window & (F.col("waf_score") > 0))
@@ -130,13 +132,16 @@ def bridge_waf_events(requests: DataFrame, waf: DataFrame, as_of, hours: int = 2
         raise ValueError("match must be 'any' or 'bridge_only'")
     todo = scored.join(existing.select("request_id").distinct(), "request_id", "left_anti")
     s = F.col("waf_score")
-    # Repeated request rows each become an event: number the copies for a unique id.
-    from pyspark.sql import Window
-    copy = F.row_number().over(Window.partitionBy("request_id", "timestamp", "remote_addr", "uri").orderBy("ingested_at"))
-    todo = todo.withColumn("_copy", copy)
+    if "_row_key" in todo.columns:
+        # Where each stored row came from (file and position) tells repeated copies apart without grouping them.
+        copy = F.col("_row_key")
+    else:
+        from pyspark.sql import Window
+        copy = F.row_number().over(Window.partitionBy("request_id", "timestamp", "remote_addr", "uri")
+                                   .orderBy("ingested_at")).cast("string")
     event_id = F.substring(F.sha2(F.concat_ws("|", F.lit("bridge"), F.col("request_id"),
                                               F.col("timestamp").cast("string"), F.col("remote_addr"),
-                                              F.col("uri"), F.col("_copy").cast("string")), 256), 1, 32)
+                                              F.col("uri"), copy), 256), 1, 32)
     return todo.select(
         event_id.alias("event_id"), "request_id", "site_id", "server_id", "timestamp", "remote_addr", "country_code",
         F.lit(0).cast("long").alias("rule_id"), F.lit("Nginx WAF Score Hit").alias("rule_msg"),

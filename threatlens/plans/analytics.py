@@ -55,7 +55,9 @@ def bridge_waf_events(spark: SparkSession, tables_dir: str, as_of=None, hours: i
                       match: str = "any") -> DataFrame:
     """Bridge scored requests without WAF events and append them as a new WAF-event slice."""
     t = Tables(spark, tables_dir)
-    bridged = en.bridge_waf_events(t.request_logs, t.waf_events, _req_end(t, as_of), hours, match)
+    req = t.request_logs.withColumn("_row_key", F.concat_ws(
+        ":", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string")))
+    bridged = en.bridge_waf_events(req, t.waf_events, _req_end(t, as_of), hours, match)
     path = new_version_path(spark, "waf_events_bridged")
     write_facts(bridged, path, "waf_events")
     return read_facts(spark, path, bridged).drop("dt")
