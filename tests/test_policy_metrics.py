@@ -98,3 +98,15 @@ def test_histogram_quantile_interpolates(spark):
            if r.t == datetime(2026, 3, 5, 9, 1)]
     assert len(out) == 1 and math.isclose(out[0].value, 0.5 + 0.5 * (95 - 90) / 10)
     assert out[0].group_labels == {"s": "g"}
+
+
+def test_login_quotas_number_copies(spark):
+    t = T0 + timedelta(seconds=5)
+    rows = [(f"r{i}", t + timedelta(milliseconds=i), "a", "POST", "/api/auth/token?x=1", ) for i in range(4)]
+    rows += [("copy", t + timedelta(seconds=1), "a", "POST", "/api/auth/token")] * 5
+    rows += [("m1", t, "a", "POST", "/api/auth/mfa/verify")] * 4 + [("g", t, "a", "GET", "/api/auth/token")] * 9
+    df = spark.createDataFrame(rows, "request_id string, timestamp timestamp, remote_addr string, method string, "
+                                     "uri string")
+    got = sorted((r.request_id, r.route, r.attempt) for r in pol.audit_login_quotas(df, block=2).collect())
+    assert got == [("copy", "token", 6), ("copy", "token", 7), ("copy", "token", 8), ("copy", "token", 9),
+                   ("m1", "mfa_verify", 4)]

@@ -199,8 +199,16 @@ def audit_concurrency(requests: DataFrame, limit: int = 50, chunk_seconds: int =
                         (F.col("_m.p") > limit).alias("over"))
 
 
-def audit_login_quotas(requests: DataFrame) -> DataFrame:
-    """Attempts beyond each route's per-address per-minute quota (clock-aligned minutes)."""
+def audit_login_quotas(requests: DataFrame, block: int = 100_000) -> DataFrame:
+    """Attempts beyond each route's per-address per-minute quota (clock-aligned minutes).
+
+    Attempts are numbered by (timestamp, request_id). Identical rows are
+    counted rather than ranked one by one: each distinct (timestamp,
+    request_id) of a minute gets the running total of earlier attempts, and
+    its copies become the numbers that follow. The numbers above the quota
+    are generated in blocks of ``block``, so even a flood of copies spreads
+    over many tasks.
+    """
     path = request_path(F.col("uri"))
     route, quota = F.lit(None).cast("string"), F.lit(None).cast("int")
     for name, method, exact, q in reversed(LOGIN_QUOTAS):
@@ -209,10 +217,20 @@ def audit_login_quotas(requests: DataFrame) -> DataFrame:
         quota = F.when(hit, F.lit(q)).otherwise(quota)
     rows = (requests.withColumn("route", route).withColumn("_quota", quota).filter(F.col("route").isNotNull())
             .withColumn("minute", F.date_trunc("minute", "timestamp")))
-    w = Window.partitionBy("remote_addr", "route", "minute").orderBy("timestamp", "request_id")
-    numbered = rows.withColumn("attempt", F.row_number().over(w).cast("int"))
-    return numbered.filter(F.col("attempt") > F.col("_quota")).select(
-        "request_id", "timestamp", "remote_addr", "route", "minute", "attempt")
+    key = ["remote_addr", "route", "minute"]
+    counts = rows.groupBy(*key, "timestamp", "request_id", "_quota").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*key).orderBy("timestamp", "request_id")
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(
+        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    over = (counts.withColumn("_first", F.greatest(F.col("_before") + 1, F.col("_quota") + 1))
+            .withColumn("_last", F.col("_before") + F.col("_n"))
+            .filter(F.col("_first") <= F.col("_last")))
+    blocks = over.withColumn("_start", F.explode(F.sequence(F.col("_first"), F.col("_last"), F.lit(block))))
+    attempts = (blocks.repartition(*key, "_start")
+                .withColumn("attempt", F.explode(F.sequence(
+                    F.col("_start"), F.least(F.col("_start") + block - 1, F.col("_last"))))))
+    return attempts.select("request_id", "timestamp", "remote_addr", "route", "minute",
+                           F.col("attempt").cast("int").alias("attempt"))
 
 
 # Signature set: (rule id, target, pattern, tag, severity, score). Injection and XSS
