@@ -175,8 +175,9 @@ def audit_rate_limits(policy_rows: DataFrame) -> DataFrame:
 def audit_concurrency(requests: DataFrame, limit: int = 50, chunk_seconds: int = 60) -> DataFrame:
     """Peak simultaneous requests per address from end time and duration (closed intervals).
 
-    The running count is a prefix sum over +1/-1 events. It is computed per
-    (address, time chunk) plus the total of all earlier chunks, so one busy
+    The running count is a prefix sum over +1/-1 events. Events at one instant
+    are summed first, so repeated rows cost one row; the sum is then computed
+    per (address, time chunk) plus the total of all earlier chunks, so one busy
     address is spread over as many tasks as it has chunks.
     """
     start_us = F.unix_micros("timestamp") - F.round(F.greatest(F.col("request_time_ms"), F.lit(0.0)) * 1000).cast("long")
@@ -185,7 +186,9 @@ def audit_concurrency(requests: DataFrame, limit: int = 50, chunk_seconds: int =
         F.struct(F.col("s").alias("t"), F.lit(0).alias("k"), F.lit(1).alias("d")),
         F.struct(F.col("e").alias("t"), F.lit(1).alias("k"), F.lit(-1).alias("d")))).alias("x")).select(
         "remote_addr", "x.t", "x.k", "x.d")
-    events = events.withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds * 1_000_000)))
+    # Events at the same instant (repeated rows, simultaneous requests) collapse into one signed count.
+    events = (events.withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds * 1_000_000)))
+              .groupBy("remote_addr", "chunk", "t", "k").agg(F.sum("d").alias("d")))
     totals = events.groupBy("remote_addr", "chunk").agg(F.sum("d").alias("_sum"))
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_sum").over(
         Window.partitionBy("remote_addr").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
