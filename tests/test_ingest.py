@@ -109,3 +109,11 @@ def test_raw_log_files_feed_the_same_screening(spark, tmp_path):
     screened = {r.value: r.reject_reason for r in ing.screen_lines(lines, KEY).collect()}
     assert screened == {good: None, '{"status_code": 2': "malformed_json"}
     assert lines.select("line_id").distinct().count() == 2
+
+
+def test_ingest_job_rerun_writes_no_duplicates(spark, sf0001):
+    from threatlens.plans import ingestion
+
+    first = ingestion.ingest_log_lines(spark, sf0001).count()
+    again = ingestion.ingest_log_lines(spark, sf0001)
+    assert again.count() == first and again.select("line_id").distinct().count() == first

@@ -97,7 +97,6 @@ def ingest_log_lines(spark: SparkSession, tables_dir: str, key: str | None = Non
     """
     from threatlens.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     screened = _screened(spark, tables_dir, key, max_skew).checkpoint(eager=True)
     accepted = ing.accepted_requests(screened).persist()
     root = _ingest_root(spark, tables_dir)

@@ -69,9 +69,13 @@ def write_facts(df: DataFrame, path: str, table: str, time_col: str | None = Non
     out = df.withColumn("dt", F.to_date(F.col(time_col)))
     # Range partitioning on (dt, sort key) splits a heavy day over several
     # tasks and keeps each output file sorted, so min/max statistics prune well.
-    (out.repartitionByRange("dt", *keys)
-        .sortWithinPartitions("dt", *keys)
-        .write.mode(mode).partitionBy("dt").parquet(path))
+    writer = (out.repartitionByRange("dt", *keys)
+              .sortWithinPartitions("dt", *keys)
+              .write.mode(mode).partitionBy("dt"))
+    if mode == "overwrite":
+        # Replace only the dates this write holds; other dates stay.
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return path
 
 
