@@ -57,7 +57,11 @@ def _screened(spark: SparkSession, tables_dir: str, key, max_skew) -> DataFrame:
 
 
 def dead_letter_rows(spark: SparkSession, tables_dir: str, key: str | None = None, max_skew: float = 300) -> DataFrame:
-    return ing.dead_letters(_screened(spark, tables_dir, key, max_skew))
+    """Rejected lines with their first failing reason, written to a dead-letter table partitioned by day."""
+    dead = ing.dead_letters(_screened(spark, tables_dir, key, max_skew))
+    path = new_version_path(spark, "dead_letters")
+    write_facts(dead, path, "dead_letters")
+    return read_facts(spark, path, dead).drop("dt")
 
 
 def normalize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +78,12 @@ def infer_attack_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def promote_waf_events(spark: SparkSession, tables_dir: str, key: str | None = None,
                        max_skew: float = 300) -> DataFrame:
+    """WAF events promoted from accepted lines, appended as a new slice of the WAF-event table."""
     accepted = ing.accepted_requests(_screened(spark, tables_dir, key, max_skew))
-    return ing.promote_waf_events(accepted).select(
+    events = ing.promote_waf_events(accepted)
+    path = new_version_path(spark, "waf_events_promoted")
+    write_facts(events, path, "waf_events")
+    return read_facts(spark, path, events).select(
         "line_id", "event_id", "request_id", "site_id", "timestamp", "remote_addr", "country_code", "rule_id",
         "rule_msg", "rule_tag", "severity", "anomaly_score", "action_taken")
 

@@ -16,8 +16,8 @@ from threatlens.operators import ingest as ing
 from threatlens.operators import sliding as sl
 from threatlens.plans.common import Tables
 from threatlens.plans.ingestion import signing_key
-from threatlens.session import ensure_checkpoint_dir, output_root
-from threatlens.sources.tables import table_path
+from threatlens.session import ensure_checkpoint_dir, new_version_path, output_root
+from threatlens.sources.tables import read_facts, table_path, write_facts
 from threatlens.streaming import streams as st
 
 
@@ -43,7 +43,11 @@ def ip_feature_stream(spark: SparkSession, tables_dir: str, watermark: str = "2
     root, ckpt = _places(spark, "features", tables_dir)
     st.feature_stream(st.table_stream(spark, table_path(tables_dir, "request_logs")), root, ckpt,
                       watermark).awaitTermination()
-    return st.read_features(spark, root)
+    features = st.read_features(spark, root)
+    # The settled hourly rows, appended to the feature table as one slice.
+    path = new_version_path(spark, "ip_features")
+    write_facts(features, path, "ip_features", time_col="hour_bucket")
+    return read_facts(spark, path, features).drop("dt")
 
 
 def rollup_stream(spark: SparkSession, tables_dir: str, watermark: str = "1 hour") -> DataFrame:
