@@ -100,11 +100,10 @@ def _bucket_partition(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out_limited = np.zeros(n, dtype=bool)
         addr = pdf["remote_addr"].to_numpy()
         zone = pdf["zone"].to_numpy()
-        seg_t = pdf["_seg_t"].to_numpy() if "_seg_t" in pdf.columns else np.zeros(n)
-        seg_id = pdf["_seg_id"].to_numpy() if "_seg_id" in pdf.columns else np.zeros(n)
+        seg = pdf["_seg"].to_numpy() if "_seg" in pdf.columns else np.zeros(n)
         ts = pdf["_t"].to_numpy()
         for i in range(n):
-            k = (addr[i], zone[i], seg_t[i], seg_id[i])
+            k = (addr[i], zone[i], seg[i])
             rate, burst = RATE_ZONES[zone[i]]
             if k != key:
                 key, excess, last = k, 0.0, ts[i]
@@ -123,50 +122,46 @@ def _bucket_partition(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "excess": out_excess, "limited": out_limited})
 
 
-def bucket_segments(zoned: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def bucket_segments(zoned: DataFrame) -> DataFrame:
     """Split each (address, zone) sequence where the bucket is certainly empty again.
 
     The excess never exceeds the burst, so after a pause of at least
-    ``(burst + 1) / rate`` seconds the next request meets an empty bucket and
-    starts afresh, exactly like a first request. Such pauses cut the sequence
-    into independent segments, so a busy address with pauses spreads over many
-    tasks. The pause test needs each row's predecessor: within a time chunk a
-    window finds it, and the first row of a chunk takes the last time of the
-    nearest earlier chunk (one row per chunk). Segment ids are carried the same
-    way: the latest segment start within the chunk, else from earlier chunks.
+    ``G = (burst + 1) / rate`` seconds the next request meets an empty bucket
+    and starts afresh, exactly like a first request. Time is cut into chunks
+    of length ``G``; when a chunk's first request comes ``G`` or more after the
+    previous non-empty chunk's last one, a new segment starts there. Every
+    pause of ``2G`` or more empties a whole chunk and is found this way, with
+    one row per chunk and no per-row ordering, so a busy address with pauses
+    spreads over many tasks.
     """
     key = ["remote_addr", "zone"]
-    gap = F.lit(None).cast("double")
+    gap = F.lit(None).cast("long")
     for zone, (rate, burst) in RATE_ZONES.items():
-        gap = F.when(F.col("zone") == zone, F.lit((burst + 1) / rate * 1e6 + 1)).otherwise(gap)
-    rows = zoned.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_seconds * 1_000_000)))
-    per_chunk = rows.groupBy(*key, "_chunk").agg(F.max("_t").alias("_last_t"))
-    prev_chunk = per_chunk.withColumn("_carry_t", F.lag("_last_t").over(
-        Window.partitionBy(*key).orderBy("_chunk")))
-    in_chunk = Window.partitionBy(*key, "_chunk").orderBy("_t", "request_id")
-    rows = (rows.join(prev_chunk.select(*key, "_chunk", "_carry_t"), [*key, "_chunk"])
-            .withColumn("_prev", F.coalesce(F.lag("_t").over(in_chunk), F.col("_carry_t")))
-            .withColumn("_start", F.col("_prev").isNull() | ((F.col("_t") - F.col("_prev")) >= gap)))
-    rows = rows.withColumn("_seg_here", F.when(F.col("_start"), F.struct("_t", "request_id")))
-    rows = rows.withColumn("_seg_in_chunk", F.last("_seg_here", ignorenulls=True).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    chunk_last_seg = rows.groupBy(*key, "_chunk").agg(F.max("_seg_here").alias("_chunk_seg"))
-    carried = chunk_last_seg.withColumn("_carry_seg", F.last("_chunk_seg", ignorenulls=True).over(
-        Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))
-    rows = rows.join(carried.select(*key, "_chunk", "_carry_seg"), [*key, "_chunk"])
-    seg = F.coalesce(F.col("_seg_in_chunk"), F.col("_carry_seg"))
-    return rows.select("request_id", "timestamp", "remote_addr", "zone", "_t",
-                       seg.getField("_t").alias("_seg_t"), seg.getField("request_id").alias("_seg_id"))
+        gap = F.when(F.col("zone") == zone, F.lit(int((burst + 1) / rate * 1e6) + 1)).otherwise(gap)
+    rows = zoned.withColumn("_gap", gap).withColumn("_chunk", F.floor(F.col("_t") / F.col("_gap")))
+    chunks = rows.groupBy(*key, "_chunk").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+                                              F.first("_gap").alias("_g"))
+    order = Window.partitionBy(*key).orderBy("_chunk")
+    chunks = chunks.withColumn("_cut", F.when(
+        F.lag("_last").over(order).isNull() | (F.col("_first") - F.lag("_last").over(order) >= F.col("_g")), 1)
+        .otherwise(0))
+    chunks = chunks.withColumn("_seg", F.sum("_cut").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (rows.join(chunks.select(*key, "_chunk", "_seg"), [*key, "_chunk"])
+            .select("request_id", "timestamp", "remote_addr", "zone", "_t", "_seg"))
 
 
 def audit_rate_limits(policy_rows: DataFrame) -> DataFrame:
     """Rows each zone's per-address leaky bucket would reject, from ``audit_request_policy`` output."""
+    from threatlens.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(policy_rows.sparkSession)
+    # The zone rules are evaluated once and kept: segmenting reads the zoned rows twice.
     zoned = (policy_rows.filter(F.col("zone").isNotNull())
              .select("request_id", "timestamp", F.coalesce("remote_addr", F.lit("")).alias("remote_addr"), "zone",
-                     F.unix_micros("timestamp").alias("_t")))
+                     F.unix_micros("timestamp").alias("_t"))
+             .checkpoint(eager=True))
     segmented = bucket_segments(zoned)
-    ordered = (segmented.repartition("remote_addr", "zone", "_seg_t", "_seg_id")
-               .sortWithinPartitions("remote_addr", "zone", "_seg_t", "_seg_id", "_t", "request_id"))
+    ordered = (segmented.repartition("remote_addr", "zone", "_seg")
+               .sortWithinPartitions("remote_addr", "zone", "_seg", "_t", "request_id"))
     schema = ("request_id string, timestamp timestamp, remote_addr string, zone string, excess double, "
               "limited boolean")
     return ordered.mapInPandas(_bucket_partition, schema)
