@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from threatlens.functions.ip import canonical_udf, mask_halves, network_udf
 from threatlens.timeutil import in_window
 
-GEO_KINDS = ("country", "asn")
-
-
 def parse_networks(networks: DataFrame) -> DataFrame:
     """Networks with host bits cleared, as (kind, family, length, hi, lo) plus their values."""
     parsed = (networks.dropDuplicates(["kind", "network"])

@@ -7,8 +7,6 @@ large tables are equi-joins on address with a time range.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -346,9 +344,6 @@ def incident_evidence(incidents: DataFrame, requests: DataFrame, waf: DataFrame)
     return shape_req(r_ip).unionByName(shape_waf(w_ip)).unionByName(shape_req(r_agent)).unionByName(shape_req(r_site))
 
 
-def stable_hash(*values) -> str:
-    return hashlib.sha256("\u001f".join(str(v) for v in values).encode()).hexdigest()
-
 
 # ---------------------------------------------------------------------------
 # One detection tick against the stored incidents
@@ -379,7 +374,11 @@ def match_open_incidents(candidates: DataFrame, incidents: DataFrame) -> DataFra
     open_inc = incidents.filter(~F.col("status").isin(*CLOSED)).select(
         F.col("id").alias("_inc_id"), F.col("site_id").alias("_site"), F.col("attack_type").alias("_type"),
         F.col("source_ip").alias("_ip"), F.col("last_seen").alias("_last"), F.col("opened_at").alias("_opened"))
-    c = candidates.withColumn("_cid", F.monotonically_increasing_id())
+    # A candidate is unique per tick, rule and group; that key identifies it through the joins.
+    c = candidates.withColumn("_cid", F.sha2(F.concat_ws(
+        "\u001f", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000"))
+                    for k in ("as_of", "alert_rule_id", "site_id", "source_ip", "source_country", "group_value")]),
+        256))
     base = ((c["site_id"] == open_inc["_site"]) & (c["attack_type"] == open_inc["_type"])
             & (open_inc["_last"] >= c["as_of"] - F.make_dt_interval(secs=c["dedup_window_seconds"])))
     with_ip = open_inc.filter(F.col("_ip").isNotNull())

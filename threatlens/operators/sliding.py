@@ -25,9 +25,6 @@ from threatlens.operators.detect import enabled_rules, failed_login_rows
 TICK = 30
 TICK_US = TICK * 1_000_000
 
-PANE_COLUMNS = ("kind", "pane", "site_id", "ip", "country", "tag", "score", "text", "n")
-
-
 def pane_of(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(TICK_US)).cast("long")
 

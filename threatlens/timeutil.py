@@ -53,13 +53,6 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def epoch_floor(col: Column, seconds: int) -> Column:
-    """Start of the epoch-aligned bucket of ``seconds`` that holds ``col``."""
-    step = seconds * 1_000_000
-    micros = F.unix_micros(col)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
-
-
 def slice_range(df, col: str, start, end, partition_col: str = "dt"):
     """Rows with ``start <= col < end``.
 
