@@ -156,7 +156,10 @@ def detection_cycle(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     at = resolve_as_of(as_of, lambda: d.peak_tick(waf, 300))
     cands = d.evaluate_rules(t.alert_rules, t.request_logs, waf, at)
     incidents = t.incidents
-    matched = inc.match_open_incidents(cands, incidents)
+    from threatlens.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    # The tick's candidates feed both the updates and the new incidents: evaluate the rules once.
+    matched = inc.match_open_incidents(cands, incidents).checkpoint(eager=True)
     upd = (matched.filter(F.col("matched_id").isNotNull()).groupBy("matched_id")
            .agg(F.sum("event_count").alias("_add"), F.max("as_of").alias("_t")))
     updated = (incidents.join(upd, incidents["id"] == upd["matched_id"], "inner")
