@@ -35,3 +35,18 @@ def test_no_row_at_a_time_python(spark, sf0001):
              plan_of(reports.daily_ip_rollup(waf))]
     assert all("BatchEvalPython" not in p for p in plans)
     assert "ArrowEvalPython" in plans[0]
+
+
+def test_range_reads_prune_date_partitions(spark, sf0001, tmp_path):
+    from threatlens.sources.tables import read_range
+
+    req = spark.read.parquet(os.path.join(sf0001, "request_logs.parquet"))
+    path = str(tmp_path / "ranged")
+    write_facts(req, path, "request_logs")
+    start, end = datetime(2026, 3, 3, 6, tzinfo=timezone.utc), datetime(2026, 3, 4, 6, tzinfo=timezone.utc)
+    back = read_range(spark, path, start, end)
+    plan = plan_of(back)
+    assert "PartitionFilters: [isnotnull(dt" in plan
+    want = req.filter((req.timestamp >= start) & (req.timestamp < end)).count()
+    assert back.count() == want
+    assert ">= 2026-03-03)" in plan and "<= 2026-03-04)" in plan
