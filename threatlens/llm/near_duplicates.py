@@ -148,13 +148,13 @@ def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def groups(printed: DataFrame, radius: int = 3) -> DataFrame:
-    """Fingerprint and component_id, the smallest doc_id reachable over close fingerprints; null if all ids are null."""
+    """Each fingerprint's component, and component_id, the smallest doc_id in it; null if all ids are null."""
     ids = printed.groupBy("fingerprint").agg(F.min("row.doc_id").alias("smallest"))
     found = connected_components(links(ids.select("fingerprint"), radius))
     joined = ids.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     joined = joined.withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    return joined.join(lowest, "component").select("fingerprint", "component_id")
+    return joined.join(lowest, "component").select("fingerprint", "component", "component_id")
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -162,3 +162,15 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     printed = fingerprints(documents(spark, sf_dir), keep=["doc_id"]).checkpoint()
     return printed.join(groups(printed), "fingerprint").select(
         "row.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: the one with the smallest doc_id.
+
+    Null ids come first. Rows are told apart by id and text, so a different text under the same id is safe.
+    """
+    text_hash = F.xxhash64("text")
+    printed = fingerprints(docs.select("doc_id", text_hash.alias("hash"), "text"), keep=["doc_id", "hash"]).checkpoint()
+    chosen = printed.join(groups(printed), "fingerprint").groupBy("component").agg(F.min("row").alias("one")).select("one")
+    same = F.struct("doc_id", text_hash) == F.col("one")
+    return docs.join(chosen, same).dropDuplicates(["one"]).select(*docs.columns)

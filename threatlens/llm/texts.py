@@ -72,9 +72,12 @@ def blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES)
         first = last
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word starts and ends, and the index of each row's first word (with the total at the end)."""
-    space = SPACE[data]
+def words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends, and the index of each row's first word (with the total at the end).
+
+    ``between`` says which bytes separate words.
+    """
+    space = between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     before, after = cut.copy(), cut
@@ -100,13 +103,13 @@ def powers(base: int, n: int) -> np.ndarray:
 class SpanHash:
     """64-bit hashes of any spans of a byte array, from one running sum over it.
 
-    Equal bytes hash equally wherever they stand. With ``fold``, A-Z count as a-z.
+    Equal bytes hash equally wherever they stand. ``fold`` maps bytes to those that they count as.
     """
 
-    def __init__(self, data: np.ndarray, fold: bool = False):
+    def __init__(self, data: np.ndarray, fold: np.ndarray | None = None):
         values = mix(np.arange(1, 257, dtype=np.uint64))
-        if fold:
-            values = values[LOWER]
+        if fold is not None:
+            values = values[fold]
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * powers(BASE, len(data)), out=self.sums[1:])
         self.back = powers(INVERSE, len(data) + 1)
