@@ -88,15 +88,17 @@ def shared_anchors(keyed: DataFrame) -> DataFrame:
                 order = np.lexsort((anchor, row))
                 anchor, row = anchor[order], row[order]
                 new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]) if len(row) else order
-                twice = np.diff(np.r_[new, len(row)]) > 1
+                twice = new[np.diff(np.r_[new, len(row)]) > 1]
                 keys = batch.column("key").to_numpy()[block.first:block.last]
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(keys[row[new]]), pa.array(twice)],
-                                                 ["anchor", "key", "twice"])
+                # An anchor that a text has twice is listed again under the inverted key, as if another text had it.
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[np.r_[new, twice]].view(np.int64)),
+                                                  pa.array(np.r_[keys[row[new]], ~keys[row[twice]]])], ["anchor", "key"])
 
-    placed = keyed.select("text", "key").mapInArrow(run, "anchor long, key long, twice boolean").repartition("anchor")
+    # Both uses below read the same columns, so that Spark finds and shuffles the anchors once.
+    placed = keyed.select("text", "key").mapInArrow(run, "anchor long, key long").repartition("anchor")
     # Copies of one text have one key, so they do not count as sharing.
-    shared = placed.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("twice").alias("t"),
-                                          F.count("*").alias("n")).filter("a <> b or t").select("anchor", (F.col("n") > CROWD).alias("crowded"))
+    shared = placed.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n")
+                                          ).filter("a <> b").select("anchor", (F.col("n") > CROWD).alias("crowded"))
     return placed.join(shared, "anchor").groupBy("key").agg(
         F.collect_set(F.when(~F.col("crowded"), F.col("anchor"))).alias("shared"),
         F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
