@@ -49,7 +49,7 @@ class Model:
 
     def __init__(self, texts: pd.DataFrame, rounds: int = 300, rate: float = 20.0, penalty: float = 1e-5):
         self.langs = sorted(texts["lang"].unique())
-        self.codes = codewords(len(self.langs))
+        self.codes = codewords(max(1, len(self.langs)))
         self.weights = np.zeros((FEATURES, self.codes.shape[1]), np.float32)
         self.trust = np.ones(self.codes.shape[1])
         if len(self.langs) < 2:

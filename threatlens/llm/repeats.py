@@ -94,8 +94,9 @@ def shared_anchors(keyed: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[np.r_[new, twice]].view(np.int64)),
                                                   pa.array(np.r_[keys[row[new]], ~keys[row[twice]]])], ["anchor", "key"])
 
-    # Both uses below read the same columns, so that Spark finds and shuffles the anchors once.
-    placed = keyed.select("text", "key").mapInArrow(run, "anchor long, key long").repartition("anchor")
+    # Both uses below read the same columns and rows, so that Spark finds and shuffles the anchors once.
+    placed = keyed.select("text", "key").mapInArrow(run, "anchor long, key long").filter("anchor is not null and key is not null")
+    placed = placed.repartition("anchor")
     # Copies of one text have one key, so they do not count as sharing.
     shared = placed.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n")
                                           ).filter("a <> b").select("anchor", (F.col("n") > CROWD).alias("crowded"))
@@ -222,7 +223,7 @@ def removable(docs: DataFrame) -> DataFrame:
     # Of copies, one text takes part in the search; all are removed whole.
     sizes = keyed.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size"))
     copies = sizes.filter("copies > 1").select("key", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end"))
-    once = keyed.join(shared_anchors(keyed), "key")
+    once = keyed.dropDuplicates(["key"]).join(shared_anchors(keyed), "key")
     return repeated_spans(deal(once)).unionByName(copies).groupBy("key").agg(
         F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
 

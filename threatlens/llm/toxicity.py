@@ -145,13 +145,13 @@ def feature_table(word: bytes) -> np.ndarray:
 def train(marks: list[bytes], vocabulary: list[bytes], target: np.ndarray, weight: np.ndarray,
           penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """A linear machine with squared hinge loss on Nyström features, folded into weights per triple; its offset."""
-    tables = [feature_table(w) for w in marks]
+    # A table is large, so each is made anew when needed instead of holding all of them.
     codes, starts = packed(marks)
-    values, vectors = np.linalg.eigh(np.stack([word_scores(codes, starts, t) for t in tables]))
+    values, vectors = np.linalg.eigh(np.stack([word_scores(codes, starts, feature_table(w)) for w in marks]))
     strong = values > 1e-4 * values.max()
     project = vectors[:, strong] / np.sqrt(values[strong])
     codes, starts = packed(vocabulary)
-    x = np.stack([word_scores(codes, starts, t) for t in tables], 1) @ project
+    x = np.stack([word_scores(codes, starts, feature_table(w)) for w in marks], 1) @ project
     x = np.c_[x, np.ones(len(x))]
     solution = np.zeros(x.shape[1])
     ridge = penalty * np.eye(x.shape[1])
@@ -159,7 +159,7 @@ def train(marks: list[bytes], vocabulary: list[bytes], target: np.ndarray, weigh
         active = target * (x @ solution) < 1
         a = x[active] * weight[active, None]
         solution = np.linalg.solve(a.T @ x[active] + ridge, a.T @ target[active])
-    return sum(t * np.float32(b) for t, b in zip(tables, project @ solution[:-1])), solution[-1]
+    return sum(feature_table(w) * np.float32(b) for w, b in zip(marks, project @ solution[:-1])), solution[-1]
 
 
 def logistic_line(x: np.ndarray, positive: np.ndarray, steps: int = 50) -> np.ndarray:
