@@ -126,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.25, sure
     at = positions(vocabulary, keys)
     rows = [distinct_counts(at[a:b]) for a, b in zip(first, first[1:])]
     vectors = [(a, n * rarity[a] / np.linalg.norm(n * rarity[a]) if len(a) else n.astype(float)) for a, n in rows]
-    table = spark.createDataFrame(pd.DataFrame({"at": [a for a, _ in vectors], "weight": [w for _, w in vectors]}), "at array<long>, weight array<double>")
+    table = spark.createDataFrame([(a.tolist(), w.tolist()) for a, w in vectors], "at array<long>, weight array<double>")
     latent = singular_vectors(table, len(vocabulary))
     placed = np.stack([w @ latent[a] if len(a) else np.zeros(latent.shape[1]) for a, w in vectors])
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)

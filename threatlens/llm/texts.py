@@ -45,6 +45,7 @@ class Block(NamedTuple):
 def open_session(spark: SparkSession) -> SparkSession:
     """The session with the settings and the checkpoint folder that these jobs need."""
     ensure_checkpoint_dir(prepare(spark))
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")  # model tables reach the driver as columns
     return spark
 
 
