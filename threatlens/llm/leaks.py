@@ -176,6 +176,9 @@ def confirmed(block: Block, vocabulary, latent, squares, unknown, placed, passag
     for p, item in zip(*np.nonzero(near >= cosine)):
         passage, r = passages[item], row[starts[p]]
         region = keys[max(first[r], starts[p] - len(passage)):min(first[r + 1], starts[p] + PASSAGE + len(passage))].tolist()
+        # Words that both have, in any order, bound the common subsequence from above.
+        if sum(map(set(region).__contains__, passage)) < likely * len(passage):
+            continue
         common = common_subsequence(passage, region) / len(passage)
         if common >= likely:
             last = passage[-max(1, len(passage) // 4):]
