@@ -22,7 +22,9 @@ from threatlens.llm.texts import LOWER, SPACE, Block, SpanHash, blocks, distinct
 from threatlens.sources.tables import read
 
 PASSAGE = 32
-RANK = 128
+RANK = 64
+# An item is searched for by so many of its rarest words.
+TELLING = 16
 
 # White space, and ASCII punctuation, which a paraphrase may change freely.
 BETWEEN = SPACE.copy()
@@ -98,7 +100,7 @@ def common_subsequence(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.25, sure: float = 0.8, likely: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure: float = 0.8, likely: float = 0.5) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, similarity, common, answer.
 
     ``common`` is the share of the item's words, in order, in the document's passage; ``answer`` that of its
@@ -125,13 +127,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.25, sure
     rarity = np.log((total + 1) / (frequency + 1)) + 0.01
     at = positions(vocabulary, keys)
     rows = [distinct_counts(at[a:b]) for a, b in zip(first, first[1:])]
+    rows = [(a[rarest], n[rarest]) for a, n in rows for rarest in [np.sort(np.argsort(-rarity[a], kind="stable")[:TELLING])]]
+    telling = np.zeros(len(vocabulary), bool)
+    telling[np.concatenate([a for a, _ in rows])] = True
     vectors = [(a, n * rarity[a] / np.linalg.norm(n * rarity[a]) if len(a) else n.astype(float)) for a, n in rows]
     table = spark.createDataFrame([(a.tolist(), w.tolist()) for a, w in vectors], "at array<long>, weight array<double>")
     latent = singular_vectors(table, len(vocabulary))
     placed = np.stack([w @ latent[a] if len(a) else np.zeros(latent.shape[1]) for a, w in vectors])
     placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
     passages = [keys[a:b].tolist() for a, b in zip(first, first[1:])]
-    shared = spark.sparkContext.broadcast((vocabulary, (latent * rarity[:, None]).astype(np.float32), (rarity ** 2).astype(np.float32),
+    shared = spark.sparkContext.broadcast((vocabulary, telling, (latent * rarity[:, None]).astype(np.float32), (rarity ** 2).astype(np.float32),
                                            np.float32(np.log(total + 1) ** 2), placed.T.astype(np.float32), passages))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +154,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.25, sure
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def confirmed(block: Block, vocabulary, latent, squares, unknown, placed, passages, cosine, sure, likely) -> Iterator[tuple]:
+def confirmed(block: Block, vocabulary, telling, latent, squares, unknown, placed, passages, cosine, sure, likely) -> Iterator[tuple]:
     """Row, item, cosine, common share and answer share of the block's passages that hold an item."""
     keys, first = word_keys(block)
     if not len(keys):
@@ -164,6 +169,7 @@ def confirmed(block: Block, vocabulary, latent, squares, unknown, placed, passag
     weight[known] = squares[at[known]]
     length = np.add.reduceat(weight, starts)
     sums = np.zeros((len(starts), latent.shape[1]), np.float32)
+    known = known[telling[at[known]]]
     piece = np.searchsorted(starts, known, "right") - 1
     begin = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]]) if len(piece) else piece
     if not len(begin):
