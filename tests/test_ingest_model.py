@@ -49,6 +49,9 @@ def decode(value):
         return None
     for k, v in obj.items():
         raw[k] = v[1] if isinstance(v, tuple) and v and v[0] == "__num__" else _text(v)
+    # An escape for half a surrogate pair stands for no character, so the line is not valid text.
+    if any(0xD800 <= ord(c) < 0xE000 for text in [*raw, *raw.values()] if text for c in text):
+        return None
     return raw
 
 

@@ -38,6 +38,40 @@ def _dump(value) -> str:
     return json.dumps(value, ensure_ascii=True)
 
 
+def _compact(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value.text if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
+def _reject(text: str):
+    raise ValueError(text)
+
+
+def text_fields(line: str | None) -> str | None:
+    """A line that is exactly one JSON object, with every value as a string or null; None for other lines.
+
+    Numbers keep their spelling and nested values become compact JSON. Lone surrogates are not text.
+    """
+    try:
+        found = json.loads(line or "", parse_int=_Number, parse_float=_Number, parse_constant=_reject)
+        if not isinstance(found, dict):
+            return None
+        plain = {k: v if v is None or isinstance(v, str) else _compact(v) for k, v in found.items()}
+        out = json.dumps(plain, ensure_ascii=False)
+        out.encode()
+        return out
+    except (ValueError, RecursionError):
+        return None
+
+
+@F.pandas_udf(T.StringType())
+def text_fields_udf(line: pd.Series) -> pd.Series:
+    return line.map(text_fields)
+
+
 def canonical_payload(line: str) -> str | None:
     """The signed form of a JSON object line without its ``hmac`` field; None if not an object."""
     try:
@@ -60,10 +94,14 @@ def signature_valid(line: str | None, provided: str | None, key: str) -> bool:
         return True
     if line is None or provided is None:
         return False
-    payload = canonical_payload(line)
+    try:
+        payload = canonical_payload(line)
+    except RecursionError:  # nested too deeply to be written out again
+        return False
     if payload is None:
         return False
-    return hmac.compare_digest(sign(payload, key), str(provided).strip().lower())
+    given = str(provided).strip().lower().encode("utf-8", "surrogatepass")
+    return hmac.compare_digest(sign(payload, key).encode(), given)
 
 
 def signature_udf(key: str):

@@ -63,11 +63,12 @@ def grow_tree(x: np.ndarray, tree: int, seed: int, max_depth: int) -> list[tuple
         nodes.append([tree, node_id, -1, 0.0, -1, -1, int(len(idx)), depth])
         if depth >= max_depth or len(idx) <= 1:
             return node_id
-        feature = int(rng.integers(x.shape[1]))
+        varying = np.flatnonzero(x[idx].min(0) < x[idx].max(0))
+        if not len(varying):
+            return node_id
+        feature = int(rng.choice(varying))
         col = x[idx, feature]
         lo, hi = float(col.min()), float(col.max())
-        if lo == hi:
-            return node_id
         split = float(rng.uniform(lo, hi))
         left = idx[col < split]
         right = idx[col >= split]

@@ -1,9 +1,8 @@
 """Ingest: decode raw lines, verify, reject, normalise, classify and promote.
 
 Every line lands in exactly one of two outputs: an accepted request row or a
-dead letter carrying its first failing reason. Decoding is JVM-side
-(``from_json`` into ``map<string,string>``); only signature checks on
-producer lines and canonical addresses use small Arrow-batched helpers.
+dead letter carrying its first failing reason. Strict JSON decoding, signature
+checks on producer lines and canonical addresses use small Arrow-batched helpers.
 """
 
 from __future__ import annotations
@@ -12,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions.ip import canonical_udf, is_dotted_ipv4
-from threatlens.functions.signing import signature_udf
+from threatlens.functions.signing import signature_udf, text_fields_udf
 
 FIELDS_TYPE = "map<string,string>"
 
 # Classic text access log: peer - user [time] "request" status bytes "referer" "agent" "forwarded".
-_QUOTED = r'"((?:[^"\\]|\\.)*)"'
+# Possessive groups, so that the length of a field does not deepen the matcher's stack.
+_QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
 ACCESS_LINE = (r'^(\S+) - (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
                + _QUOTED + r" ([0-9]{3}) ([0-9]+) " + _QUOTED + " " + _QUOTED + " " + _QUOTED + "$")
 
@@ -57,9 +57,8 @@ def _nonempty(c: Column) -> Column:
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Decode JSON lines into a string map; text lines and non-objects get NULL fields."""
     is_json_source = F.col("source").isin("gateway", "producer")
-    trimmed = F.trim(F.col("value"))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    fields = F.when(is_json_source & looks_like_object, F.from_json(F.col("value"), FIELDS_TYPE))
+    # Spark's own decoder takes single quotes and text after the object, and respells numbers.
+    fields = F.from_json(text_fields_udf(F.when(is_json_source, F.col("value"))), FIELDS_TYPE)
     out = lines.withColumn("fields", fields).withColumn("is_json", F.col("fields").isNotNull())
     dialect = (F.when(F.map_contains_key("fields", "status_code") | F.map_contains_key("fields", "is_trusted"),
                       "gateway")
@@ -181,8 +180,10 @@ def screen_lines(lines: DataFrame, key: str, max_skew: float = 300, seen_nonces:
     is_text = F.col("source") == "text"
     malformed = F.when(is_text, ~F.coalesce(F.col("t_ok"), F.lit(False))).otherwise(~F.col("is_json"))
     if key:
-        sig_ok = F.when(is_text | (F.col("source") != "producer") | malformed, F.lit(True)).otherwise(
-            F.coalesce(signature_udf(key)(F.col("value"), f("hmac")), F.lit(False)))
+        # Python functions run on every row whatever surrounds them; other lines pass NULL, which costs nothing.
+        signed = (F.col("source") == "producer") & ~malformed
+        checked = signature_udf(key)(F.when(signed, F.col("value")), F.when(signed, f("hmac")))
+        sig_ok = F.when(signed, F.coalesce(checked, F.lit(False))).otherwise(True)
     else:
         sig_ok = F.lit(True)
     ts = F.when(is_text, F.col("t_ts")).otherwise(event_time(f("timestamp")))
@@ -389,7 +390,7 @@ def promote_waf_events(accepted: DataFrame, prefix: str = "waf/") -> DataFrame:
     supplied_msg = F.when(_nonempty(F.col("_msg")), F.col("_msg"))
     rule_tag = F.when(is403 & generic, F.coalesce(tag, F.lit(prefix + "generic"))).otherwise(
         F.when(_nonempty(F.col("_tag")), F.col("_tag")).otherwise(F.lit(prefix + "generic")))
-    rule_msg = F.when(is403 & generic, F.coalesce(msg, supplied_msg, F.lit("Inferred from status 403"))).otherwise(
+    rule_msg = F.when(is403, F.coalesce(F.when(generic, msg), supplied_msg, F.lit("Inferred from status 403"))).otherwise(
         F.coalesce(F.col("_msg"), F.lit("")))
     event_id = F.coalesce(F.when(_nonempty(F.col("_event_id")), F.col("_event_id")),
                           F.substring(F.sha2(F.concat(F.lit("line:"), F.col("line_id").cast("string")), 256), 1, 32))

@@ -248,17 +248,22 @@ def match_signatures(requests: DataFrame, threshold: int = 25, signatures=SIGNAT
     """Signature hits per request, their summed score and whether it reaches the blocking threshold.
 
     Each signature compiles to one column expression, so matching stays in
-    generated code with no join against the signature set.
+    generated code with no join against the signature set. A signature scores
+    once for every argument of the query string that it matches.
     """
-    query = F.when(F.col("uri").contains("?"), F.substring_index(F.col("uri"), "?", -1)).otherwise(F.lit(""))
-    decoded = F.coalesce(F.try_url_decode(query), query)
+    query = F.regexp_extract(F.coalesce("uri", F.lit("")), r"(?s)^[^?]*\?(.*)$", 1)
+    # A percent sign that starts no escape stands for itself, so one bad escape hides nothing.
+    lenient = F.regexp_replace(query, "%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.coalesce(F.try_url_decode(lenient), query)
+    arguments = F.transform(F.split(lenient, "&"), lambda a: F.coalesce(F.try_url_decode(a), a))
     targets = {"args": decoded, "uri": F.coalesce(F.col("uri"), F.lit("")),
                "agent": F.coalesce(F.col("user_agent"), F.lit(""))}
     hits, score = [], F.lit(0)
     for rule_id, target, pattern, tag, _severity, points in signatures:
         hit = targets[target].rlike(pattern)
         hits.append(F.when(hit, F.lit(f"{rule_id}:{tag}")))
-        score = score + F.when(hit, F.lit(points)).otherwise(F.lit(0))
+        times = F.size(F.filter(arguments, lambda a: a.rlike(pattern))) if target == "args" else F.lit(1)
+        score = score + F.when(hit, points * F.greatest(times, F.lit(1))).otherwise(F.lit(0))
     matched = F.filter(F.array(*hits), lambda x: x.isNotNull())
     out = requests.select("request_id", "timestamp", "remote_addr", "site_id", "uri",
                           matched.alias("matched_rules"), score.cast("int").alias("score"))

@@ -12,7 +12,7 @@ from threatlens.operators import ingest as ing
 from threatlens.operators import reports as rep
 from threatlens.plans.common import Tables, end_of_data, resolve_as_of
 from threatlens.session import new_version_path, output_root
-from threatlens.sources.tables import read_facts, read_range, spread_input, write_facts
+from threatlens.sources.tables import read_facts, read_range, write_facts
 from threatlens.timeutil import lit_ts, shift
 
 # Signing key of the sample producers; deployments set spark.threatlens.signing.key.
@@ -49,7 +49,7 @@ def drop_replayed_nonces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_input(Tables(spark, tables_dir).log_lines)
+    return Tables(spark, tables_dir).log_lines
 
 
 def _screened(spark: SparkSession, tables_dir: str, key, max_skew) -> DataFrame:

@@ -40,14 +40,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app: str = "threatlens", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "threatlens", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    """Create (or reuse) a session with the settings the library expects.
+
+    Master and number of shuffle partitions are left to ``spark-submit`` unless given.
+    """
+    builder = (SparkSession.builder.appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     ship_code()

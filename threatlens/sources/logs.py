@@ -21,15 +21,19 @@ def _shape(df: DataFrame, source: str) -> DataFrame:
                      meta.getField("file_modification_time").alias("received_at"), F.col("value"))
 
 
+# Spark itself skips files that are over a week older than the newest one.
+ANY_AGE = "36500d"
+
+
 def read_raw_logs(spark: SparkSession, path: str, source: str = "gateway", streaming: bool = False,
-                  max_file_age: str = "24h", max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_file_age: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newline-delimited log files under ``path`` as (line_id, source, received_at, value).
 
-    Streams skip files older than ``max_file_age``, as a log shipper ignores
-    stale files, and can cap the files taken per micro-batch.
+    Streams take files of any age unless ``max_file_age`` is given, and can cap
+    the files taken per micro-batch.
     """
     if streaming:
-        reader = spark.readStream.format("text").option("maxFileAge", max_file_age)
+        reader = spark.readStream.format("text").option("maxFileAge", max_file_age or ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return _shape(reader.load(path), source)

@@ -38,19 +38,6 @@ TIME_COLUMNS = {
 }
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A small table stored as one file and one row group scans as a single
-    task; CPU-heavy per-row work (JSON decoding, signature checks) then runs
-    on one core. Large inputs arrive in many splits and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(base: str, name: str) -> str:
     base = base.rstrip("/")
     return f"{base}/{name}.parquet"
