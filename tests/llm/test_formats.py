@@ -33,3 +33,22 @@ def test_mix_meets_targets(spark):
     sums = mixed.groupby("source", dropna=False).agg(target=("target", "first"), taken=("taken", "sum"), full=("source_size", "first"))
     assert ((sums.taken - sums.target).abs() <= 0.01 * sums.target + 1).all() and (sums.target <= 2 * sums.full).all()
     assert abs(sums.target.sum() - 1.5 * sums.full.sum()) < 1e-6 * sums.full.sum()
+
+
+def test_long_and_branching_threads_keep_every_turn_of_the_best_branch(spark):
+    # Reply trees made up for the test: message i replies to one of a few before it.
+    rows = [(t, i, None if i == 0 else max(0, i - 1 - (i * 7 + t) % (t + 1)), "user", str(i), float((i * 13) % 7))
+            for t, size in enumerate((70, 33, 9, 2, 1)) for i in range(size)]
+    parent = {(t, i): up for t, i, up, *_ in rows}
+    score = {(t, i): s for t, i, _, _, _, s in rows}
+
+    def to_root(t, i):
+        return [i] if parent[t, i] is None else to_root(t, parent[t, i]) + [i]
+
+    best = {}
+    for t, i in sorted(parent.keys() - {(t, up) for (t, _), up in parent.items()}):
+        way = to_root(t, i)
+        best.setdefault(t, []).append((-sum(score[t, j] for j in way) / len(way), i, way))
+    paths = chat.branches(spark.createDataFrame(rows, "thread long, id long, parent long, role string, text string, score double")).toPandas()
+    found = {t: [int(x) for x in p.sort_values("step").text] for t, p in paths.groupby("thread")}
+    assert found == {t: min(ways)[2] for t, ways in best.items()}

@@ -46,9 +46,11 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
         jumps.append(reach)
         far = reach.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
                            F.col("depth").alias("further"))
-        reach = reach.join(far, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")).checkpoint()
+        # Messages that reached their root rest; only the others jump on, twice as far each time.
+        moved = reach.filter("up is not null").join(far, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("further")).alias("depth"))
+        reach = reach.filter("up is null").unionByName(moved).checkpoint()
 
     replied = nodes.select("tree", F.col("parent").alias("id")).distinct()
     leaves = reach.filter("up is null").join(replied, ["tree", "id"], "left_anti")
@@ -57,7 +59,7 @@ def branches(messages: DataFrame, best: int = 1) -> DataFrame:
     chosen = leaves.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
     path = chosen.select("tree", F.col("id").alias("leaf"), "rank", "branch_score", "id", F.col("depth").alias("step"))
     for k, jump in enumerate(jumps):
-        higher = path.join(jump.select("tree", "id", "up"), ["tree", "id"]).filter("up is not null")
+        higher = path.filter(F.col("step") > 1 << k).join(jump.select("tree", "id", "up"), ["tree", "id"])
         path = path.unionByName(higher.withColumn("id", F.col("up")).withColumn("step", F.col("step") - (1 << k)).drop("up")).checkpoint()
     return path.join(nodes, ["tree", "id"]).select("tree.thread", "leaf", "rank", "branch_score", "step", "role", "text")
 
