@@ -390,3 +390,41 @@ def match_open_incidents(candidates: DataFrame, incidents: DataFrame) -> DataFra
     hits = (by_ip.select(*cols).unionByName(by_site.select(*cols)).groupBy("_cid")
             .agg(F.max(F.struct("_opened", "_inc_id")).alias("_m")).select("_cid", F.col("_m._inc_id").alias("matched_id")))
     return c.join(hits, "_cid", "left").drop("_cid")
+
+
+def open_incidents(candidates: DataFrame) -> DataFrame:
+    """One new incident per site, attack type and address from a tick's candidates that matched none.
+
+    The first candidate by rule and group opens the incident and gives its severity, country, rule, endpoints
+    and evidence; the others add their events.
+    """
+    first = F.min(F.struct("alert_rule_id", "group_value", "severity", "source_country", "endpoints_targeted",
+                           "evidence")).alias("_first")
+    folded = candidates.groupBy("site_id", "attack_type", "source_ip", "as_of").agg(
+        first, F.sum("event_count").alias("event_count"))
+    return folded.select(
+        incident_id(F.col("site_id"), F.col("attack_type"), F.col("source_ip"), F.col("as_of")).alias("id"),
+        "site_id", "attack_type", F.col("_first.severity").alias("severity"), F.lit("OPEN").alias("status"), "source_ip",
+        F.col("_first.source_country").alias("source_country"), F.col("_first.alert_rule_id").alias("rule_id"),
+        F.col("_first.evidence.rule_tag").alias("rule_tag"), "event_count",
+        F.col("_first.endpoints_targeted").alias("endpoints_targeted"), F.col("as_of").alias("first_seen"),
+        F.col("as_of").alias("last_seen"), F.col("as_of").alias("opened_at"), F.col("as_of").alias("created_at"),
+        F.col("as_of").alias("updated_at"), F.col("_first.evidence").alias("evidence"))
+
+
+def extend_incidents(incidents: DataFrame, matched: DataFrame) -> DataFrame:
+    """All stored incidents, those that candidates matched with the new events and the tick as ``last_seen``.
+
+    An incident seen at this tick or later has its events already, so a tick that runs again adds nothing.
+    ``extended`` marks the incidents that candidates matched.
+    """
+    more = matched.filter(F.col("matched_id").isNotNull()).groupBy("matched_id").agg(
+        F.sum("event_count").alias("_add"), F.max("as_of").alias("_t"))
+    joined = incidents.join(more, incidents["id"] == more["matched_id"], "left")
+    counted = F.col("_t").isNull() | (F.col("last_seen") >= F.col("_t"))
+    changes = {
+        "event_count": F.when(counted, F.col("event_count")).otherwise(F.col("event_count") + F.col("_add")),
+        "last_seen": F.greatest("last_seen", "_t"),
+        "updated_at": F.greatest("updated_at", "_t")}
+    return joined.select(*[changes.get(c, incidents[c]).alias(c) for c in incidents.columns],
+                         F.col("_t").isNotNull().alias("extended"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from threatlens.operators import blocklist as bl
 from threatlens.operators import incidents as inc
 from threatlens.plans.common import Tables, end_of_data, resolve_as_of, write_snapshot
+from threatlens.session import ensure_checkpoint_dir
+from threatlens.sources.versions import current, publish
 
 
 def _now(t: Tables, as_of):
@@ -141,7 +143,7 @@ def correlate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.correlate_incidents(full)
 
 
-def detection_cycle(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def detection_cycle(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
     """One detection tick end to end.
 
     Evaluates every enabled rule at ``as_of`` (default: the busiest five
@@ -149,46 +151,45 @@ def detection_cycle(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     or opens new ones, scores new incidents, decides and merges auto blocks,
     and writes the incident snapshot, blocklist snapshot, timeline entries and
     notifications. Returns one row per changed incident.
+
+    With ``state_dir``, a shared folder, successive ticks build on each other:
+    incidents and blocklist are read from their newest snapshots there (from
+    ``tables_dir`` at first) and published there again.
     """
     from threatlens.operators import detect as d
     t = Tables(spark, tables_dir)
-    waf = t.waf_events
+
+    def stored_table(name: str) -> DataFrame:
+        newest = current(spark, state_dir, name) if state_dir else None
+        return newest if newest is not None else getattr(t, name)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return publish(df, state_dir, name) if state_dir else write_snapshot(df, name)
+
+    waf, rules = t.waf_events, t.alert_rules
     at = resolve_as_of(as_of, lambda: d.peak_tick(waf, 300))
-    cands = d.evaluate_rules(t.alert_rules, t.request_logs, waf, at)
-    incidents = t.incidents
-    from threatlens.session import ensure_checkpoint_dir
+    cands = d.evaluate_rules(rules, t.request_logs, waf, at, with_evidence=True)
+    incidents, blocklist = stored_table("incidents"), stored_table("ip_blocklist")
     ensure_checkpoint_dir(spark)
     # The tick's candidates feed both the updates and the new incidents: evaluate the rules once.
     matched = inc.match_open_incidents(cands, incidents).checkpoint(eager=True)
-    upd = (matched.filter(F.col("matched_id").isNotNull()).groupBy("matched_id")
-           .agg(F.sum("event_count").alias("_add"), F.max("as_of").alias("_t")))
-    updated = (incidents.join(upd, incidents["id"] == upd["matched_id"], "inner")
-               .select("id", "site_id", "attack_type", "severity", "source_ip",
-                       (F.col("event_count") + F.col("_add")).alias("event_count"),
-                       F.col("confidence_score").alias("confidence"), "auto_blocked", "block_ttl_seconds")
-               .withColumn("change", F.lit("updated")))
-    fresh = matched.filter(F.col("matched_id").isNull())
-    opened = fresh.select(
-        inc.incident_id(F.col("site_id"), F.col("attack_type"), F.col("source_ip"), F.col("group_value"),
-                        F.col("alert_rule_id"), F.col("as_of")).alias("id"),
-        "site_id", "attack_type", "severity", F.lit("OPEN").alias("status"), "source_ip", "source_country",
-        F.col("alert_rule_id").alias("rule_id"), "event_count", "endpoints_targeted",
-        F.col("as_of").alias("first_seen"), F.col("as_of").alias("last_seen"), F.col("as_of").alias("opened_at"))
+    opened = inc.open_incidents(matched.filter(F.col("matched_id").isNull()))
     live = inc.live_outlier_score(opened, t.ip_reputation)
     scored = (opened.join(live, "id", "left").withColumn("confidence_score", inc.confidence(
         inc.severity_points(F.col("severity")), inc.volume_points(F.col("event_count")),
         F.when(F.col("source_ip").isNull(), F.lit(0)).otherwise(inc.boost_points(F.col("live_score")))))
         .drop("live_score"))
-    decided = scored.join(inc.decide_auto_blocks(scored).drop("source_ip"), "id")
-    stored = write_snapshot(decided, "incidents_opened")
-    blocking = stored.filter(F.col("auto_blocked"))
-    write_snapshot(bl.upsert_auto_blocks(t.ip_blocklist, blocking), "ip_blocklist")
-    rules = t.alert_rules
-    timeline_base = stored.select("id", "rule_id", "confidence_score", "opened_at", F.lit("OPEN").alias("status"))
+    fresh = scored.join(inc.decide_auto_blocks(scored).drop("source_ip"), "id").checkpoint(eager=True)
+    extended = inc.extend_incidents(incidents, matched).checkpoint(eager=True)
+
+    # Blocks first: a run that dies before the incidents are published repeats both without harm.
+    store(bl.upsert_auto_blocks(blocklist, fresh.filter(F.col("auto_blocked"))), "ip_blocklist")
     no_actions = t.analyst_actions.limit(0)
-    write_snapshot(inc.incident_timeline(timeline_base, no_actions, rules), "incident_timeline")
-    write_snapshot(inc.notification_outbox(stored, rules), "notification_outbox")
-    opened_rows = stored.select("id", "site_id", "attack_type", "severity", "source_ip", "event_count",
-                                F.col("confidence_score").alias("confidence"), "auto_blocked", "block_ttl_seconds",
-                                F.lit("opened").alias("change"))
-    return opened_rows.unionByName(updated)
+    write_snapshot(inc.incident_timeline(fresh, no_actions, rules), "incident_timeline")
+    write_snapshot(inc.notification_outbox(fresh, rules), "notification_outbox")
+    store(extended.drop("extended").unionByName(fresh.drop("expires_at"), allowMissingColumns=True), "incidents")
+
+    shown = ["id", "site_id", "attack_type", "severity", "source_ip", "event_count",
+             F.col("confidence_score").alias("confidence"), "auto_blocked", "block_ttl_seconds"]
+    return (fresh.select(*shown, F.lit("opened").alias("change"))
+            .unionByName(extended.filter("extended").select(*shown, F.lit("updated").alias("change"))))
