@@ -68,6 +68,21 @@ def test_leaks_are_found_and_clean_texts_left(spark, docs):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_is_found_among_thousands_of_items_and_in_long_ones(spark):
+    draw = random.Random(5)
+    common = prose(200, 3000).split()
+    text = lambda n: " ".join(common[int(len(common) * draw.random() ** 3)] for _ in range(n))
+    items = [text(300 if i % 10 == 0 else 40) for i in range(3000)]
+    copied = range(0, 3000, 5)
+    docs = spark.createDataFrame([(i, f"{text(draw.randint(0, 90))} {items[i]} {text(50)}") for i in copied], "doc_id long, text string")
+    # Paraphrases: every third word is another one, up to the answer.
+    changed = [(-i, " ".join(w if k % 3 or k > 28 else f"new{k}" for k, w in enumerate(items[i].split()))) for i in range(1, 3000, 10)]
+    docs = docs.union(spark.createDataFrame(changed, docs.schema))
+    found = leaks.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(i, i) for i in copied} <= {(r.doc_id, r.item_id) for r in found if r.common == 1}
+    assert {(i, -i) for i, _ in changed} <= {(r.doc_id, r.item_id) for r in found}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, docs, tmp_path):
     benchmark = spark.createDataFrame([(0, prose(12, 70))], "item_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))

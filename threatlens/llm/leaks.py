@@ -1,16 +1,19 @@
 """Benchmark decontamination: documents that contain benchmark items, word for word or paraphrased.
 
-Latent semantic retrieval finds candidates. Benchmark items become TF-IDF vectors, weighted
-by how many documents hold a word, and a randomised singular value decomposition, with
-the products spread over Spark tasks, reduces them to a latent space. Every passage of
-every document is projected into it and compared with all items by cosine. Candidates
-are then confirmed on their words: a long common subsequence, or a shorter one that also
-gives the item's answer away.
+A document holds an item if a stretch of it has enough of the item's words in order: a long
+common subsequence, or a shorter one that also gives the item's answer away. An index of the
+items' rarer words finds every stretch that can reach this, however many items there are and
+however long they are; the stretches are then compared word by word. A paraphrase must also be close
+by TF-IDF, as frequent words alone can match by chance. Each match comes with its cosine in
+a latent space, from a randomised singular value decomposition of the items' TF-IDF vectors
+with the products spread over Spark tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,10 +24,11 @@ from pyspark.sql import functions as F
 from threatlens.llm.texts import LOWER, SPACE, Block, SpanHash, blocks, distinct_counts, documents, positions, words
 from threatlens.sources.tables import read
 
-PASSAGE = 32
+# Stretches of a text start at every so many words, and are twice as long as an item and this together.
+STEP = 16
+# Stretches are sifted in pieces of an item's length over PIECES, by this share of the words that they need. Both only change the speed.
+PIECES, SIFTED = 2, 0.5
 RANK = 64
-# An item is searched for by so many of its rarest words.
-TELLING = 16
 
 # White space, and ASCII punctuation, which a paraphrase may change freely.
 BETWEEN = SPACE.copy()
@@ -87,25 +91,100 @@ def singular_vectors(vectors: DataFrame, size: int, rank: int = RANK, rounds: in
     return basis
 
 
-def common_subsequence(item: list[int], text: list[int]) -> int:
-    """Length of the longest common subsequence, one bit per word of the item."""
+def word_places(item: list[int]) -> dict[int, int]:
+    """Where each word stands in an item, one bit per word of the item."""
     places: dict[int, int] = {}
     for i, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << i
-    full = row = (1 << len(item)) - 1
+    return places
+
+
+def common_subsequence(places: dict[int, int], size: int, text: list[int]) -> int:
+    """Length of the longest common subsequence of a text and an item of ``size`` words."""
+    full = row = (1 << size) - 1
     for word in text:
         both = row & places.get(word, 0)
         if both:
             row = (row + both | row - both) & full
-    return len(item) - row.bit_count()
+    return size - row.bit_count()
+
+
+def searched(item: list[int]) -> tuple[dict[int, int], int, dict[int, int], int]:
+    """The places of an item's words and their number, and the same for its answer, the last quarter."""
+    last = item[-max(1, len(item) // 4):]
+    return word_places(item), len(item), word_places(last), len(last)
+
+
+class WordIndex(NamedTuple):
+    """The items that each word of the vocabulary points to, and how many such words a stretch needs."""
+
+    first: np.ndarray   # where each word's items start, and the total
+    items: np.ndarray
+    times: np.ndarray   # how often the item has the word
+    needed: np.ndarray  # per item
+    piece: np.ndarray   # per item: the length of the pieces that texts are sifted in
+
+
+def word_index(items: list[np.ndarray], rarity: np.ndarray, share: float) -> WordIndex:
+    """An index that misses no stretch with at least ``share`` of an item's words.
+
+    Where m of an item's n words are needed, any n - m + k of them include k of those found. The rarest
+    words are taken for this.
+    """
+    word, item, times, needed = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+    for i, at in enumerate(items):
+        least = max(1, math.ceil(share * len(at) - 1e-9))
+        needed.append(max(1, int(least * SIFTED)))
+        found, n = distinct_counts(at[np.argsort(-rarity[at], kind="stable")[:len(at) - least + needed[-1]]])
+        word.append(found)
+        times.append(n)
+        item.append(np.full(len(found), i))
+    word, item, times = map(np.concatenate, (word, item, times))
+    order = np.argsort(word, kind="stable")
+    return WordIndex(np.searchsorted(word[order], np.arange(len(rarity) + 1)), item[order], times[order], np.array(needed, np.int64),
+                     np.array([-(-(len(at) + STEP) // PIECES) for at in items], np.int64))
+
+
+def candidates(index: WordIndex, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Items, and from where to where stretches start that may hold them, in texts given as places in the vocabulary."""
+    if not len(index.items):
+        return
+    # Counts per item and piece of text are held for so many words at a time.
+    size = min(1 << 17, max(1 << 12, (1 << 25) // len(index.piece)))
+    # A stretch that starts in one piece ends at most so many pieces later.
+    span = 2 * PIECES
+    for begin in range(0, len(at), size):
+        part = at[begin:begin + size + (span + 1) * int(index.piece.max())]
+        place = np.flatnonzero(part >= 0)
+        word = part[place]
+        order = np.argsort(word, kind="stable")
+        before = np.full(len(place), -len(part) - 1)
+        again = word[order][1:] == word[order][:-1]
+        before[order[1:][again]] = place[order[:-1][again]]
+        start, n = index.first[word], index.first[word + 1] - index.first[word]
+        entry = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item, times = index.items[entry], index.times[entry]
+        piece = index.piece[item]
+        # A word counts once in all stretches that hold it: from where its last place is out of reach to its own piece.
+        last = np.repeat(place, n) // piece
+        low = np.maximum(np.maximum(np.repeat(before, n) // piece + 1, last - span), 0)
+        pieces = len(part) // index.piece + 2
+        offset = np.cumsum(pieces) - pieces
+        count = np.bincount(offset[item] + low, times, int(pieces.sum())) - np.bincount(offset[item] + last + 1, times, int(pieces.sum()))
+        found = np.flatnonzero(np.cumsum(count) >= np.repeat(index.needed, pieces))
+        item = np.searchsorted(offset, found, "right") - 1
+        low = (found - offset[item]) * index.piece[item]
+        for i, a, b in zip(item.tolist(), low.tolist(), np.minimum(low + index.piece[item], size).tolist()):
+            if a < b:
+                yield i, begin + a, begin + b
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure: float = 0.8, likely: float = 0.5) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, similarity, common, answer.
 
-    ``common`` is the share of the item's words, in order, in the document's passage; ``answer`` that of its
+    ``common`` is the share of the item's words, in order, in a stretch of the document; ``answer`` that of its
     last quarter, taken as the answer. An item is found if ``common`` reaches ``sure``, or reaches ``likely``
-    while ``answer`` reaches ``sure``. Null and empty texts hold and match nothing. The benchmark is the
+    while ``answer`` reaches ``sure`` and the TF-IDF vectors reach ``cosine``. Null and empty texts hold and match nothing. The benchmark is the
     query set: it goes to every task, and its size must allow that.
     """
     items = benchmark.select("item_id", "text").filter("text is not null").distinct().toPandas()
@@ -126,18 +205,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure
     frequency, total = document_frequencies(docs, vocabulary)
     rarity = np.log((total + 1) / (frequency + 1)) + 0.01
     at = positions(vocabulary, keys)
-    rows = [distinct_counts(at[a:b]) for a, b in zip(first, first[1:])]
-    rows = [(a[rarest], n[rarest]) for a, n in rows for rarest in [np.sort(np.argsort(-rarity[a], kind="stable")[:TELLING])]]
-    telling = np.zeros(len(vocabulary), bool)
-    telling[np.concatenate([a for a, _ in rows])] = True
-    vectors = [(a, n * rarity[a] / np.linalg.norm(n * rarity[a]) if len(a) else n.astype(float)) for a, n in rows]
+    passages = [at[a:b] for a, b in zip(first, first[1:])]
+    vectors = [(a, n * rarity[a] / max(np.linalg.norm(n * rarity[a]), 1e-9)) for a, n in map(distinct_counts, passages)]
     table = spark.createDataFrame([(a.tolist(), w.tolist()) for a, w in vectors], "at array<long>, weight array<double>")
     latent = singular_vectors(table, len(vocabulary))
-    placed = np.stack([w @ latent[a] if len(a) else np.zeros(latent.shape[1]) for a, w in vectors])
-    placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
-    passages = [keys[a:b].tolist() for a, b in zip(first, first[1:])]
-    shared = spark.sparkContext.broadcast((vocabulary, telling, (latent * rarity[:, None]).astype(np.float32), (rarity ** 2).astype(np.float32),
-                                           np.float32(np.log(total + 1) ** 2), placed.T.astype(np.float32), passages))
+    placed = np.stack([w @ latent[a] for a, w in vectors])
+    shared = spark.sparkContext.broadcast((vocabulary, tuple(word_index(passages, rarity, likely)), [searched(p.tolist()) for p in passages],
+                                           rarity, vectors, latent.astype(np.float32), placed.astype(np.float32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = pa.array(items["item_id"], from_pandas=True)
@@ -154,43 +228,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def confirmed(block: Block, vocabulary, telling, latent, squares, unknown, placed, passages, cosine, sure, likely) -> Iterator[tuple]:
-    """Row, item, cosine, common share and answer share of the block's passages that hold an item."""
+def confirmed(block: Block, vocabulary, index, passages, rarity, vectors, latent, placed, cosine, sure, likely) -> Iterator[tuple]:
+    """Row, item, cosine, common share and answer share of the block's stretches that hold an item."""
     keys, first = word_keys(block)
-    if not len(keys):
-        return
     at = positions(vocabulary, keys)
-    known = np.flatnonzero(at >= 0)
-    # Passages overlap by half; the last of a text may be shorter. Halves are summed first.
-    half = PASSAGE // 2
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    starts = np.flatnonzero((np.arange(len(keys)) - first[row]) % half == 0)
-    weight = np.full(len(keys), unknown, np.float32)
-    weight[known] = squares[at[known]]
-    length = np.add.reduceat(weight, starts)
-    sums = np.zeros((len(starts), latent.shape[1]), np.float32)
-    known = known[telling[at[known]]]
-    piece = np.searchsorted(starts, known, "right") - 1
-    begin = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]]) if len(piece) else piece
-    if not len(begin):
-        return
-    sums[piece[begin]] = np.add.reduceat(latent[at[known]], begin)
-    follows = np.flatnonzero(row[starts[1:]] == row[starts[:-1]])
-    sums[follows] += sums[follows + 1].copy()
-    length[follows] += length[follows + 1].copy()
-    near = (sums @ placed) / np.sqrt(length)[:, None]
-    for p, item in zip(*np.nonzero(near >= cosine)):
-        passage, r = passages[item], row[starts[p]]
-        region = keys[max(first[r], starts[p] - len(passage)):min(first[r + 1], starts[p] + PASSAGE + len(passage))].tolist()
-        # Words that both have, in any order, bound the common subsequence from above.
-        if sum(map(set(region).__contains__, passage)) < likely * len(passage):
-            continue
-        common = common_subsequence(passage, region) / len(passage)
-        if common >= likely:
-            last = passage[-max(1, len(passage) // 4):]
-            answer = common_subsequence(last, region) / len(last)
-            if common >= sure or answer >= sure:
-                yield r, item, near[p, item], common, answer
+    starts = np.flatnonzero((np.arange(len(keys)) - first[row]) % STEP == 0)
+    for item, low, high in candidates(WordIndex(*index), at):
+        places, size, last_places, last = passages[item]
+        for start in starts[slice(*np.searchsorted(starts, (low, high)))].tolist():
+            region = at[start:min(first[row[start] + 1], start + 2 * (size + STEP))]
+            text = list(filter(places.__contains__, region.tolist()))
+            if len(text) < likely * size:
+                continue
+            common = common_subsequence(places, size, text) / size
+            if common >= likely:
+                answer = common_subsequence(last_places, last, text) / last
+                if common < sure and answer < sure:
+                    continue
+                word, n = distinct_counts(region[region >= 0])
+                weight = n * rarity[word] / np.linalg.norm(n * rarity[word])
+                _, mine, its = np.intersect1d(word, vectors[item][0], assume_unique=True, return_indices=True)
+                if common >= sure or weight[mine] @ vectors[item][1][its] >= cosine:
+                    vector = weight @ latent[word]
+                    near = vector @ placed[item] / max(np.linalg.norm(vector) * np.linalg.norm(placed[item]), 1e-9)
+                    yield row[start], item, near, common, answer
 
 
 def leak_report(spark: SparkSession, sf_dir: str) -> DataFrame:
