@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threatlens.operators import features as fe
 from threatlens.operators import quality as qa
 from threatlens.operators.iforest import IsolationForest, IsolationForestModel, average_path
+from threatlens.plans import analytics
 
 T0 = datetime(2026, 3, 5, 9, 0, tzinfo=timezone.utc)
 REQ = "request_id string, timestamp timestamp, remote_addr string, uri string, status_code int, waf_score int, " \
@@ -76,3 +77,16 @@ def test_forest_does_not_depend_on_partitioning(spark):
 def test_average_path_constants():
     assert average_path(1) == 0 and average_path(2) == 1
     assert math.isclose(average_path(256), 2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)
+
+
+def test_hits_on_verified_addresses_hold_enforcement_back(spark, tmp_path):
+    requests = [(T0 + timedelta(days=d), site, "10.0.0.1", "attack", 9) for d in range(14) for site in ("a", "b")]
+    waf = [(T0, "a", "10.0.0.1", "r1", 60), (T0, "b", "10.0.0.2", "r1", 60), (T0, "b", "10.0.0.3", "r1", 60)]
+    clean = [("::ffff:10.0.0.1", T0), ("10.0.0.3", T0 + timedelta(days=90))]
+    for name, rows, schema in (
+            ("request_logs", requests, "timestamp timestamp, site_id string, remote_addr string, label string, waf_score int"),
+            ("waf_events", waf, "timestamp timestamp, site_id string, remote_addr string, rule_id string, anomaly_score int"),
+            ("clean_addresses", clean, "ip string, verified_at timestamp")):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = analytics.enforcement_readiness(spark, str(tmp_path), T0 + timedelta(days=30)).collect()
+    assert {r.site_id: (r.false_positives, r.ready) for r in found} == {"a": (1, False), "b": (0, True)}

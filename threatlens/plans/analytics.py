@@ -13,7 +13,7 @@ from threatlens.operators.iforest import IsolationForest, IsolationForestModel
 from threatlens.plans.common import Tables, end_of_data, resolve_as_of, write_snapshot
 from threatlens.session import ensure_checkpoint_dir, new_version_path
 from threatlens.sources.tables import read_facts, write_facts
-from threatlens.timeutil import shift
+from threatlens.timeutil import lit_ts, shift
 
 
 def _req_end(t: Tables, as_of):
@@ -238,15 +238,14 @@ def rollout_guard(spark: SparkSession, tables_dir: str, switched_at=None) -> Dat
     return qa.rollout_guard(req, resolve_as_of(switched_at, middle))
 
 
-def known_clean_addresses(requests: DataFrame, min_requests: int = 20) -> DataFrame:
-    """Addresses with at least ``min_requests`` requests, none of them labelled an attack or scored."""
-    agg = requests.groupBy(F.col("remote_addr").alias("ip")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((F.col("label") == "attack") | (F.col("waf_score") > 0)).alias("bad"))
-    return agg.filter((F.col("n") >= min_requests) & (F.col("bad") == 0)).select("ip")
+def known_clean_addresses(verified: DataFrame, waf: DataFrame, as_of) -> DataFrame:
+    """Addresses that staff had verified as harmless by ``as_of``, in every spelling that ``waf`` has of them."""
+    known = verified.filter(F.coalesce(F.col("verified_at") < lit_ts(as_of), F.lit(True)))
+    clean = en.canonical_addresses(known, "ip").select("client_ip")
+    return en.canonical_addresses(waf, "remote_addr").join(clean, "client_ip", "left_semi").select(F.col("remote_addr").alias("ip"))
 
 
 def enforcement_readiness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    req = t.request_logs
-    return qa.enforcement_readiness(req, t.waf_events, known_clean_addresses(req), _req_end(t, as_of))
+    end = _req_end(t, as_of)
+    return qa.enforcement_readiness(t.request_logs, t.waf_events, known_clean_addresses(t.clean_addresses, t.waf_events, end), end)
