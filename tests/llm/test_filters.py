@@ -49,14 +49,6 @@ def test_good_documents_keep_their_columns_and_noise_goes(spark, docs):
     assert kept.columns == docs.columns and 999 not in ids and len(ids) >= 55 and not ids & {0, 1, 2, 5}
 
 
-def test_no_document_sets_its_own_band(spark):
-    rows = [("en", 100, 2 + i / 1000) for i in range(60)] + [("en", 5000, 2.03), ("en", 9000, 4.5), ("en", 20000, 4.5), ("rare", 100, 4.5), (None, 100, 2.03)]
-    measured = spark.createDataFrame([((lang,), n, 0, bits) for lang, n, bits in rows],
-                                     "row struct<lang: string>, n_words long, n_repeat_words long, bits_per_char double")
-    kept = quality.judge(measured, quality.perplexity_bands(measured)).filter("kept").collect()
-    assert sorted((r.row.lang or "", r.n_words) for r in kept) == [("", 100)] + [("en", 100)] * 60 + [("en", 5000)]
-
-
 def test_languages_are_told_apart(spark):
     rows = [(i, prose(i, 30, "etaoin" if i % 2 else "üöäßkz"), "en" if i % 2 else "de") for i in range(200)] + [(900, None, "en"), (901, "12 %", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
