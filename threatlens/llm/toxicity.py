@@ -23,6 +23,7 @@ from threatlens.sources.tables import read
 
 BITS = 6
 DECAY = 0.6
+ALONE = 0.3  # share of a text's odds that its worst word decides alone
 # Letters skipped after the first and after the second letter of a subsequence.
 GAPS = [(0, 0), (0, 1), (1, 0), (0, 2), (1, 1), (2, 0)]
 
@@ -84,6 +85,8 @@ class Machine:
 
     def __init__(self, texts: pd.DataFrame, landmarks: int = 200, turns: int = 3, negatives: int = 20_000):
         self.table, self.line = np.zeros(1 << (3 * BITS), np.float32), np.array([0.0, 0.0, 0.0, -10.0])
+        # Words are numbered in a fixed order, so the same texts always give the same machine.
+        texts = texts.sort_values(["text", "toxic"])
         toxic = texts["toxic"].to_numpy(bool)
         if not toxic.any() or toxic.all():
             return
@@ -109,7 +112,10 @@ class Machine:
             margin = word_scores(*packed(vocabulary), self.table) + shift
         scores = word_scores(*packed(vocabulary), self.table)
         first = np.cumsum([0, *map(len, of_row)])
-        self.line = logistic_line(worst_words(scores[np.concatenate(of_row)], first), toxic)
+        worst = worst_words(scores[np.concatenate(of_row)], first)
+        # Insults often come with other telling words. Part of the odds is the worst word's alone, so that one insult is enough.
+        alone = logistic_line(worst[:, :1], toxic)
+        self.line = (1 - ALONE) * logistic_line(worst, toxic) + ALONE * np.array([alone[0], 0, 0, alone[1]])
 
     def arrays(self) -> tuple[np.ndarray, np.ndarray]:
         return self.table, self.line
@@ -181,7 +187,7 @@ def distinct_words(texts: pd.Series) -> tuple[list[bytes], list[np.ndarray]]:
     for block in blocks(batch):
         codes, starts, first = letters(block)
         found = codes.astype(np.uint8).tobytes()[1:].split(b"\0")
-        of_row += [np.array([index.setdefault(w, len(index)) for w in set(found[a:b])], np.int64) for a, b in zip(first, first[1:])]
+        of_row += [np.array([index.setdefault(w, len(index)) for w in sorted(set(found[a:b]))], np.int64) for a, b in zip(first, first[1:])]
     return list(index), of_row
 
 
