@@ -206,6 +206,25 @@ def screen_lines(lines: DataFrame, key: str, max_skew: float = 300, seen_nonces:
     return screened.drop("_reason", "_replayed")
 
 
+def screen_trusted(lines: DataFrame) -> DataFrame:
+    """Gateway lines with their failing reason, as ``screen_lines`` returns them.
+
+    The gateway's own files need no signature and may arrive late or again, so only lines that are no JSON object
+    and unreadable numbers are rejected.
+    """
+    parsed = parse_log_lines(lines.withColumn("source", F.lit("gateway")))
+    reason = F.when(~F.col("is_json"), "malformed_json").when(invalid_field(), "invalid_field")
+    # Text log lines have columns of their own, which stay empty here.
+    unused = parse_access_text(lines.withColumn("line_id", F.lit(0))).schema
+    return parsed.withColumns({"event_ts": event_time(f("timestamp")), "reject_reason": reason} | {
+        f"t_{c.name}": F.lit(None).cast(c.dataType) for c in unused if c.name != "line_id"})
+
+
+def attack_line() -> Column:
+    """Whether a decoded line counts as an attack: refused with status 403, or scored."""
+    return classify(_int(first_present("status_code", "status")), _int(f("waf_score")))["label"] == "attack"
+
+
 def dead_letters(screened: DataFrame) -> DataFrame:
     """Rejected lines as written to the dead-letter table."""
     def text_of(name: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threatlens.operators import policy as pol
+from threatlens.operators import signatures as sig
 from threatlens.plans.common import Tables
 
 
@@ -28,5 +29,9 @@ def audit_login_quotas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pol.audit_login_quotas(Tables(spark, tables_dir).request_logs)
 
 
-def match_signatures(spark: SparkSession, tables_dir: str, threshold: int = 25) -> DataFrame:
-    return pol.match_signatures(Tables(spark, tables_dir).request_logs, threshold)
+def match_signatures(spark: SparkSession, tables_dir: str, threshold: int = 25, built_in: bool = False) -> DataFrame:
+    """Score requests against the signature table, or against the gateway's built-in patterns."""
+    t = Tables(spark, tables_dir)
+    if built_in:
+        return pol.match_signatures(t.request_logs, threshold)
+    return sig.match_phrases(t.request_logs, t.waf_signatures, threshold)

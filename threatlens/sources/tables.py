@@ -16,6 +16,7 @@ from threatlens.timeutil import in_range, to_instant
 TABLES = (
     "log_lines", "request_logs", "waf_events", "ip_features", "ip_reputation", "alert_rules",
     "incidents", "analyst_actions", "ip_blocklist", "geo_networks", "metric_samples", "users",
+    "waf_signatures", "clean_addresses",
 )
 
 # Sort key of each fact table inside its date partitions.
