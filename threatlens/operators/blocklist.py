@@ -174,3 +174,28 @@ def flag_blocked_requests(requests: DataFrame, blocklist: DataFrame) -> DataFram
     j = requests.join(b, (requests["remote_addr"] == b["ip"]) & (requests["timestamp"] >= b["blocked_at"])
                       & (b["expires_at"].isNull() | (requests["timestamp"] < b["expires_at"])), "inner")
     return j.select("request_id", "timestamp", "remote_addr", "site_id", "status_code", "blocked_at", "expires_at")
+
+
+def replay_blocks(decisions: DataFrame, requests: DataFrame) -> DataFrame:
+    """What blocks would have stopped: one row per address with a decision.
+
+    ``decisions`` has source_ip, opened_at and expires_at. An address has one block at a time; each decision replaces the
+    expiry of the one before, even by an earlier one, and of simultaneous ones the latest expiry counts. A request is
+    stopped if its address is blocked when it arrives. Intervals and requests meet by address and hour, so an address
+    that sends much of the traffic is spread over its hours.
+    """
+    times = decisions.groupBy("source_ip", "opened_at").agg(F.max("expires_at").alias("expires_at"), F.count(F.lit(1)).alias("n"))
+    following = F.lead("opened_at").over(Window.partitionBy("source_ip").orderBy("opened_at"))
+    blocks = times.withColumn("ends", F.least("expires_at", following))
+    hour = lambda c: F.floor(F.unix_micros(c) / F.lit(3_600_000_000))
+    hours = blocks.filter("ends > opened_at").select(
+        F.col("source_ip").alias("remote_addr"), "opened_at", "ends", F.explode(F.sequence(hour(F.col("opened_at")), hour(F.col("ends")))).alias("hour"))
+    summary = times.groupBy("source_ip").agg(F.sum("n").alias("blocks"), F.min("opened_at").alias("first_blocked_at"),
+                                             F.max(F.struct("opened_at", "expires_at"))["expires_at"].alias("blocked_until"))
+    sent = requests.select("remote_addr", "timestamp", "label", hour(F.col("timestamp")).alias("hour"))
+    stopped = (sent.join(hours, ["remote_addr", "hour"]).filter((F.col("timestamp") >= F.col("opened_at")) & (F.col("timestamp") < F.col("ends")))
+               .groupBy("remote_addr").agg(F.count(F.lit(1)).alias("stopped"), F.count_if(F.col("label") == "normal").alias("stopped_normal")))
+    totals = sent.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("requests"))
+    counted = summary.withColumnRenamed("source_ip", "remote_addr").join(totals, "remote_addr", "left").join(stopped, "remote_addr", "left")
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return counted.select(F.col("remote_addr").alias("ip"), "blocks", "first_blocked_at", "blocked_until", *map(zero, ("requests", "stopped", "stopped_normal")))

@@ -125,8 +125,8 @@ def correlate_incidents(candidates: DataFrame) -> DataFrame:
     a new one. With no closures in between, this is a gap session per
     (site, attack type, address): a new session starts where the gap to the
     previous candidate exceeds the dedup window. ``event_count`` adds each
-    evaluation's count; severity, endpoints and rule come from the opening
-    candidate.
+    evaluation's count; severity, endpoints, rule and ``opening_count`` come
+    from the opening candidate.
     """
     key = ["site_id", "attack_type", "source_ip"]
     order = Window.partitionBy(*key).orderBy("as_of", "alert_rule_id", "group_value")
@@ -136,7 +136,7 @@ def correlate_incidents(candidates: DataFrame) -> DataFrame:
                                        > F.col("dedup_window_seconds")), 1).otherwise(0))
     c = c.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     first = F.min(F.struct("as_of", "alert_rule_id", "group_value", "severity", "source_country",
-                           "endpoints_targeted", "rule_name"))
+                           "endpoints_targeted", "rule_name", "event_count"))
     agg = c.groupBy(*key, "_session").agg(
         first.alias("_first"),
         F.max("as_of").alias("last_seen"),
@@ -147,7 +147,8 @@ def correlate_incidents(candidates: DataFrame) -> DataFrame:
         "source_ip", F.col("_first.source_country").alias("source_country"),
         F.col("_first.alert_rule_id").alias("rule_id"), F.col("_first.rule_name").alias("rule_name"),
         "event_count", F.col("_first.endpoints_targeted").alias("endpoints_targeted"),
-        F.col("_first.as_of").alias("first_seen"), "last_seen", F.col("_first.as_of").alias("opened_at"))
+        F.col("_first.as_of").alias("first_seen"), "last_seen", F.col("_first.as_of").alias("opened_at"),
+        F.col("_first.event_count").alias("opening_count"))
 
 
 # ---------------------------------------------------------------------------

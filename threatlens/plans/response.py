@@ -127,6 +127,14 @@ def incident_evidence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.incident_evidence(t.incidents, t.request_logs, t.waf_events)
 
 
+def _history_candidates(t: Tables) -> DataFrame:
+    """Candidates of every enabled rule at every 30-second tick of the stored facts, with their rule's attributes."""
+    from threatlens.operators import sliding as sl
+    cands = sl.detect_sliding(t.request_logs, t.waf_events, t.alert_rules)
+    attrs = F.broadcast(inc.rule_attributes(t.alert_rules))
+    return cands.join(attrs, "alert_rule_id").withColumn("endpoints_targeted", F.array().cast("array<string>"))
+
+
 def correlate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold the candidates of every 30-second tick over the history into incidents.
 
@@ -134,13 +142,19 @@ def correlate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     (site, attack type, address) break where the gap exceeds the rule's dedup
     window. Returns the incidents with their counts and time span.
     """
-    from threatlens.operators import sliding as sl
+    return inc.correlate_incidents(_history_candidates(Tables(spark, tables_dir)))
+
+
+def backtest_auto_blocking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay detection and automatic blocking over the stored history: who would have been blocked, and what stopped."""
     t = Tables(spark, tables_dir)
-    rules = t.alert_rules
-    cands = sl.detect_sliding(t.request_logs, t.waf_events, rules)
-    attrs = F.broadcast(inc.rule_attributes(rules))
-    full = cands.join(attrs, "alert_rule_id").withColumn("endpoints_targeted", F.array().cast("array<string>"))
-    return inc.correlate_incidents(full)
+    ensure_checkpoint_dir(spark)
+    # An incident is judged as it stands when it opens, before later candidates add their events.
+    opened = inc.correlate_incidents(_history_candidates(t)).withColumn("event_count", F.col("opening_count"))
+    scores = inc.score_confidence(opened, t.ip_reputation).select("id", F.col("confidence").alias("confidence_score"))
+    decided = inc.decide_auto_blocks(opened.join(scores, "id")).filter("auto_blocked")
+    decisions = decided.join(opened.select("id", "opened_at"), "id").select("source_ip", "opened_at", "expires_at").checkpoint()
+    return bl.replay_blocks(decisions, t.request_logs)
 
 
 def detection_cycle(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
