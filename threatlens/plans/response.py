@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.operators import blocklist as bl
+from threatlens.operators import correlation as cor
 from threatlens.operators import incidents as inc
 from threatlens.plans.common import Tables, end_of_data, resolve_as_of, write_snapshot
 from threatlens.session import ensure_checkpoint_dir
@@ -135,14 +136,19 @@ def _history_candidates(t: Tables) -> DataFrame:
     return cands.join(attrs, "alert_rule_id").withColumn("endpoints_targeted", F.array().cast("array<string>"))
 
 
-def correlate_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the candidates of every 30-second tick over the history into incidents.
+def correlate_incidents(spark: SparkSession, tables_dir: str, with_stored: bool = True) -> DataFrame:
+    """Fold the candidates of every 30-second tick over the history into the stored incidents, or into none.
 
-    Candidates come from sliding detection over the stored facts; sessions per
-    (site, attack type, address) break where the gap exceeds the rule's dedup
-    window. Returns the incidents with their counts and time span.
+    Candidates come from sliding detection over the stored facts. Returns the incidents that they
+    opened or extended, with their counts, time span and targeted endpoints.
     """
-    return inc.correlate_incidents(_history_candidates(Tables(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    candidates = _history_candidates(t)
+    if not with_stored:
+        return inc.correlate_incidents(candidates)
+    ensure_checkpoint_dir(spark)
+    folded = cor.fold_into_stored(candidates, t.incidents).checkpoint()
+    return cor.with_endpoints(folded, t.request_logs, t.alert_rules)
 
 
 def backtest_auto_blocking(spark: SparkSession, tables_dir: str) -> DataFrame:
