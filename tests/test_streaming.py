@@ -74,8 +74,8 @@ def test_merged_rollup_slices_equal_one_shot(spark, sf0001):
 def test_incident_stream_fold_equals_batch_sessions(spark, sf0001):
     from threatlens.plans import response, streams
 
-    batch = response.correlate_incidents(spark, sf0001, with_stored=False)  # the stream starts without incidents
-    stream = streams.incident_session_stream(spark, sf0001)
+    batch = response.correlate_incidents(spark, sf0001, with_stored=False)
+    stream = streams.incident_session_stream(spark, sf0001, with_stored=False)
     cols = ["site_id", "attack_type", "source_ip", "first_seen", "last_seen", "event_count"]
     assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(stream.select(*cols)).count() == 0

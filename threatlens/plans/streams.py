@@ -75,8 +75,8 @@ def detect_sliding_stream(spark: SparkSession, tables_dir: str, watermark_second
         "as_of", "alert_rule_id", "site_id", "source_ip", "source_country", "group_value", "event_count")
 
 
-def incident_session_stream(spark: SparkSession, tables_dir: str, watermark: str = "10 minutes") -> DataFrame:
-    """Incidents kept current from the detection candidates and analysts' closures, both read as streams.
+def incident_session_stream(spark: SparkSession, tables_dir: str, watermark: str = "10 minutes", with_stored: bool = True) -> DataFrame:
+    """Incidents kept current from stored ones, detection candidates and analysts' closures, all read as streams.
 
     The candidates are the output of the streaming detector (run first); the
     fold keeps per-(site, attack type) state with event-time timeouts and
@@ -92,8 +92,10 @@ def incident_session_stream(spark: SparkSession, tables_dir: str, watermark: str
     cand_path = f"{det_root}/candidates"
     cands = spark.readStream.schema(spark.read.parquet(cand_path).schema).parquet(cand_path)
     actions = st.table_stream(spark, table_path(tables_dir, "analyst_actions"))
-    events = si.candidate_events(cands, rule_attributes(t.alert_rules)).unionByName(
-        si.closure_events(actions, t.incidents))
+    attributes = rule_attributes(t.alert_rules)
+    events = si.candidate_events(cands, attributes).unionByName(si.closure_events(actions, t.incidents))
+    if with_stored:
+        events = events.unionByName(si.stored_events(st.table_stream(spark, table_path(tables_dir, "incidents")), attributes))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         st._write_batch(batch, root, "changes", batch_id)

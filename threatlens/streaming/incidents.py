@@ -5,8 +5,11 @@ open incidents of that pair, each with its address, first and last tick,
 count, severity and dedup window. Candidates fold into the most recently
 opened matching incident (same address, or an incident without one, seen
 within the dedup window) or open a new one; closures remove an incident.
+Stored incidents enter the stream as events of their own, so candidates join
+them and closing one ends it here too.
 An event-time timeout drops incidents that can no longer absorb anything
-once the watermark has passed their last tick plus dedup window.
+once the watermark has passed their last tick plus the longest dedup window
+of their attack type.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from threatlens.operators.incidents import CLOSED
+
 EVENT_COLUMNS = ("site_id", "attack_type", "kind", "ts", "source_ip", "event_count", "dedup_window_seconds",
-                 "severity", "alert_rule_id", "incident_id", "status")
+                 "severity", "alert_rule_id", "incident_id", "status", "last_seen", "reach")
 
 OUTPUT_SCHEMA = ("id string, site_id string, attack_type string, source_ip string, severity string, "
                  "rule_id long, first_seen timestamp, last_seen timestamp, event_count long, status string, "
@@ -31,21 +36,39 @@ STATE_SCHEMA = "incidents string"
 
 def candidate_events(candidates: DataFrame, rule_attrs: DataFrame) -> DataFrame:
     """Candidate rows as fold events (a stream-static join with the rule attributes)."""
-    c = candidates.join(F.broadcast(rule_attrs), "alert_rule_id")
+    c = candidates.join(F.broadcast(rule_attrs.join(reaches(rule_attrs), "attack_type")), "alert_rule_id")
     return c.select("site_id", "attack_type", F.lit("candidate").alias("kind"), F.col("as_of").alias("ts"),
                     "source_ip", "event_count", "dedup_window_seconds", "severity", "alert_rule_id",
-                    F.lit(None).cast("string").alias("incident_id"), F.lit(None).cast("string").alias("status"))
+                    F.lit(None).cast("string").alias("incident_id"), F.lit(None).cast("string").alias("status"),
+                    F.col("as_of").alias("last_seen"), "reach")
+
+
+def reaches(rule_attrs: DataFrame) -> DataFrame:
+    """How long, in seconds, an incident of each attack type may still absorb candidates of some rule."""
+    return rule_attrs.groupBy("attack_type").agg(F.max("dedup_window_seconds").alias("reach"))
+
+
+def stored_events(incidents: DataFrame, rule_attrs: DataFrame) -> DataFrame:
+    """Stored incidents (a stream over their table): each enters when it opened, and leaves when it was closed."""
+    closed = F.when(F.col("status").isin(*CLOSED), F.coalesce("resolved_at", "updated_at"))
+    steps = F.explode(F.filter(F.array(F.struct(F.lit("stored").alias("kind"), F.col("opened_at").alias("ts")),
+                                       F.struct(F.lit("closure").alias("kind"), closed.alias("ts"))), lambda s: s["ts"].isNotNull()))
+    c = incidents.join(F.broadcast(reaches(rule_attrs)), "attack_type", "left").withColumn("_step", steps)
+    return c.select("site_id", "attack_type", "_step.kind", "_step.ts", "source_ip", F.col("event_count").cast("long").alias("event_count"),
+                    F.lit(0).alias("dedup_window_seconds"), "severity", F.col("rule_id").cast("long").alias("alert_rule_id"),
+                    F.col("id").alias("incident_id"), "status", "last_seen", F.coalesce("reach", F.lit(0)).alias("reach"))
 
 
 def closure_events(actions: DataFrame, incidents: DataFrame) -> DataFrame:
     """Analyst requests that close an incident, keyed by its site and attack type."""
-    closes = actions.filter((F.col("kind") == "update_incident") & F.col("status").isin("RESOLVED", "FALSE_POSITIVE"))
+    closes = actions.filter((F.col("kind") == "update_incident") & F.col("status").isin(*CLOSED))
     keys = incidents.select(F.col("id").alias("incident_id"), "site_id", "attack_type")
     c = closes.join(keys, "incident_id")
     return c.select("site_id", "attack_type", F.lit("closure").alias("kind"), "ts",
                     F.lit(None).cast("string").alias("source_ip"), F.lit(0).cast("long").alias("event_count"),
                     F.lit(0).alias("dedup_window_seconds"), F.lit(None).cast("string").alias("severity"),
-                    F.lit(None).cast("long").alias("alert_rule_id"), "incident_id", "status")
+                    F.lit(None).cast("long").alias("alert_rule_id"), "incident_id", "status", F.col("ts").alias("last_seen"),
+                    F.lit(0).alias("reach"))
 
 
 def _new_id(site, attack_type, ip, ts) -> str:
@@ -75,10 +98,15 @@ def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
         open_incidents = keep
     else:
         events = pd.concat(list(batches), ignore_index=True)
-        events["_order"] = events["kind"].map({"closure": 0, "candidate": 1})
+        events["_order"] = events["kind"].map({"stored": 0, "closure": 1, "candidate": 2})
         events = events.sort_values(["ts", "_order", "alert_rule_id", "source_ip"], na_position="first")
         for ev in events.itertuples(index=False):
-            t = int(pd.Timestamp(ev.ts).value // 1000)
+            t, last = (int(pd.Timestamp(x).value // 1000) for x in (ev.ts, ev.last_seen))
+            if ev.kind == "stored":
+                open_incidents.append({"id": ev.incident_id, "ip": None if pd.isna(ev.source_ip) else ev.source_ip, "first": t, "last": last,
+                                       "known": last, "count": int(ev.event_count), "severity": ev.severity,
+                                       "rule_id": None if pd.isna(ev.alert_rule_id) else int(ev.alert_rule_id), "dedup": int(ev.reach)})
+                continue
             if ev.kind == "closure":
                 for inc in [i for i in open_incidents if i["id"] == ev.incident_id]:
                     out.append(_row(inc, site, attack_type, ev.status, "closed"))
@@ -90,13 +118,15 @@ def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
                        if (i["ip"] is None or i["ip"] == ip) and i["last"] >= t - dedup * 1_000_000]
             if matches:
                 inc = max(matches, key=lambda i: (i["first"], i["id"]))
+                if t <= inc.get("known", t - 1):  # the stored count has these events
+                    continue
                 inc["count"] += int(ev.event_count)
                 inc["last"] = t
                 out.append(_row(inc, site, attack_type, "OPEN", "updated"))
             else:
                 inc = {"id": _new_id(site, attack_type, ip, pd.Timestamp(t, unit="us")), "ip": ip, "first": t,
                        "last": t, "count": int(ev.event_count), "severity": ev.severity,
-                       "rule_id": int(ev.alert_rule_id), "dedup": dedup}
+                       "rule_id": int(ev.alert_rule_id), "dedup": int(ev.reach)}
                 open_incidents.append(inc)
                 out.append(_row(inc, site, attack_type, "OPEN", "opened"))
     if open_incidents:
