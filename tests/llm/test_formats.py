@@ -26,6 +26,21 @@ def test_article_text_without_furniture(spark):
     assert found[8] == "" and found[9] == "Only this"
 
 
+def test_articles_survive_telling_names_open_paragraphs_and_inner_containers(spark):
+    # Pages made up for the test.
+    lead, body = "<h1>Title</h1><p>A lead of some words.", "<p>Plain text of the article. " * 9
+    text = "Title\n\nA lead of some words." + "\n\nPlain text of the article." * 9
+    comments = "<div class=comments>" + "<p>A reader's comment, and a long one. " * 30 + "</div>"
+    layouts = {"wrapper": f"<div class='site has-sidebar'><div class=menu><a href=x>Menu</a></div>{lead}{body}</div>",
+               "unclosed": f"<div><p class=ad>Buy{lead}{body}</div>", "inner": f"<div class=post>{lead}<div class=entry>{body}</div></div>",
+               "comments": f"<div class=post>{lead}{body}</div>{comments}",
+               "main": f"<div class='nav-open'><main>{lead}{body}</main>{comments}</div>", "list": f"<ul><li class=share>Share<li>{lead}{body}</ul>"}
+    rows = [(i, f"http://{host}.example/{i}", f"<body>{html}</body>") for i in range(3) for host, html in layouts.items()]
+    found = pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.url: r.text for r in found if r.text != text} == {} and len(found) == len(rows)
+    assert pages.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 40 + 1), None if i % 4 == 3 else f"s{i % 4}") for i in range(4000)] + [(None, None, "s0"), (5, "w", "empty"), (6, "", "zero")]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()

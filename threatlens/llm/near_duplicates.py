@@ -172,5 +172,6 @@ def keep_one(docs: DataFrame) -> DataFrame:
     text_hash = F.xxhash64("text")
     printed = fingerprints(docs.select("doc_id", text_hash.alias("hash"), "text"), keep=["doc_id", "hash"]).checkpoint()
     chosen = printed.join(groups(printed), "fingerprint").groupBy("component").agg(F.min("row").alias("one")).select("one")
-    same = F.struct("doc_id", text_hash) == F.col("one")
-    return docs.join(chosen, same).dropDuplicates(["one"]).select(*docs.columns)
+    # All columns travel inside one, so that no name can clash.
+    whole = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", text_hash.alias("hash")).alias("one"))
+    return whole.join(chosen, "one").dropDuplicates(["one"]).select("doc.*")

@@ -30,42 +30,77 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|nav\w*|menu|"
     r"breadcrumbs?|sidebar|footer|masthead|site-?header|comments?|replies|disqus|share|sharing|social|related|recommend\w*|"
     r"newsletter|subscribe|signup|login|search|pagination|pager|widget|toolbar|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Elements that end an open paragraph, item or cell of theirs, which HTML lets pages leave unclosed.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
+SKIP, KEEP = -1, -2
+SPREAD = 32  # parts of a host's pages
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
 class PageBlocks(HTMLParser):
-    """Splits a page into (container path, text, characters inside links) in page order, without furniture."""
+    """Splits a page into (container path, text, characters inside links) in page order, without furniture.
+
+    A name may only say that the page has a sidebar or a menu. So an element with a name of furniture is kept if it
+    holds the main element, or the page's title together with most of its text.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self.open: list[tuple[str, str, bool]] = []  # element, its part of the path, whether it is skipped
+        found: list[tuple[tuple[str, ...], str, int, list[int]]] = []
+        self.found = found
+        self.open: list[tuple[str, str, int]] = []  # element, its part of the path, and SKIP, KEEP or the number of a doubtful name
+        self.doubts: list[str] = []  # the telling element found inside each
         self.text: list[str] = []
         self.links, self.linked = 0, 0
         self.feed(html)
         self.close()
         self.end_block()
+        held = [0] * len(self.doubts)
+        for _, text, _, doubts in found:
+            for i in doubts:
+                held[i] += len(text)
+        total = sum(len(text) for _, text, _, _ in found)
+        page = [tag == "main" or tag == "h1" and 2 * n > total for tag, n in zip(self.doubts, held)]
+        self.blocks = [(path, text, linked) for path, text, linked, doubts in found if all(page[i] for i in doubts)]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(part for _, part, _ in self.open if part), text, min(self.linked, len(text))))
+            doubts = [state for _, _, state in self.open if state >= 0]
+            self.found.append((tuple(part for _, part, _ in self.open if part), text, min(self.linked, len(text)), doubts))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
+            self.end_unclosed(("p", *ENDED_BY.get(tag, ())))
         elif tag == "br":
             self.text.append(" ")
         if tag == "a":
             self.links += 1
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         inside_article = any(name in ("article", "main") for name, _, _ in self.open)
-        skipped = (tag in SKIPPED or tag == "header" and not inside_article or "hidden" in named
-                   or tag not in ("html", "body", "article", "main") and any(FURNITURE.search(v) for v in named.values()))
-        if tag not in VOID and (skipped or tag in CONTAINERS):
+        state = KEEP
+        if tag in SKIPPED or tag == "header" and not inside_article or "hidden" in named:
+            state = SKIP
+        elif tag in ("main", "h1"):
+            for _, _, i in self.open:
+                if i >= 0 and self.doubts[i] != "main":
+                    self.doubts[i] = tag
+        if state == KEEP and tag not in ("html", "body", "article", "main") and any(FURNITURE.search(v) for v in named.values()):
+            state = len(self.doubts)
+            self.doubts.append("")
+        if tag not in VOID and (state != KEEP or tag in CONTAINERS):
             kinds = ".".join(sorted(re.sub(r"\d+", "0", named.get("class", "")).split()))
-            self.open.append((tag, f"{tag}.{kinds}" if tag in CONTAINERS else "", skipped))
+            self.open.append((tag, f"{tag}.{kinds}" if tag in CONTAINERS else "", state))
+
+    def end_unclosed(self, tags: tuple[str, ...]) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in tags:
+                del self.open[i:]
+                return
+            if self.open[i][0] in CONTAINERS:
+                return
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -83,7 +118,7 @@ class PageBlocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not any(skipped for _, _, skipped in self.open):
+        if not any(state == SKIP for _, _, state in self.open):
             self.text.append(data)
             if self.links:
                 self.linked += len(data)
@@ -99,13 +134,24 @@ def container(path: tuple[str, ...]) -> tuple[str, ...]:
 
 
 def proposals(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str, int]:
-    """Plain text less linked text per container; text also counts half for the container around it."""
-    scores: dict[str, int] = {}
+    """Plain text less linked text per container.
+
+    Text counts in full for the container around it too if that one holds plain text of its own, such as a title or
+    a lead, and half otherwise.
+    """
+    direct: dict[tuple[str, ...], int] = {}
     for path, text, linked in blocks:
-        path, worth = container(path), len(text) - 3 * linked
-        scores[">".join(path)] = scores.get(">".join(path), 0) + 2 * worth
-        if path and path[-1].split(".")[0] not in ("article", "main"):
-            scores[">".join(path[:-1])] = scores.get(">".join(path[:-1]), 0) + worth
+        direct[container(path)] = direct.get(container(path), 0) + len(text) - 3 * linked
+    scores: dict[str, int] = {}
+    for path, worth in direct.items():
+        share = 2
+        while True:
+            scores[">".join(path)] = scores.get(">".join(path), 0) + share * worth
+            if share == 1 or not path or path[-1].split(".")[0] in ("article", "main"):
+                break
+            path = path[:-1]
+            whole = not path or path[-1].split(".")[0] in ("html", "body")
+            share = 2 if direct.get(path, 0) > 0 and not whole else 1
     return scores
 
 
@@ -153,7 +199,10 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    agreed = hosted.join(host_containers(hosted), "host", "left").select("page_id", "url", "html", "agreed")
+    # A host may own a large part of the pages: they are spread, and its one row is copied.
+    spread = F.pmod(F.xxhash64("url", "page_id"), F.lit(SPREAD)).cast("int")
+    paths = host_containers(hosted).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    agreed = hosted.withColumn("part", spread).join(paths, ["host", "part"], "left").select("page_id", "url", "html", "agreed")
     kind = pages.schema["page_id"].dataType.simpleString()
     return agreed.mapInArrow(read_pages, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
