@@ -45,7 +45,8 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     # Rows are told apart by id and text, in case an id occurs with several texts.
     row = F.xxhash64("doc_id", "text")
     leaked = leaks.find_leaks(docs.select(row.alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
-    return docs.join(leaked.select(F.col("doc_id").alias("leaked")).distinct(), row == F.col("leaked"), "left_anti")
+    whole = docs.select(F.struct("*").alias("doc"), row.alias("doc_id"))
+    return whole.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
