@@ -68,6 +68,17 @@ def test_leaks_are_found_and_clean_texts_left(spark, docs):
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_of_frequent_words_flag_no_clean_text(spark):
+    draw = random.Random(8)
+    common = prose(300, 40).split()
+    texts = [" ".join(draw.choices(common, k=120)) for _ in range(200)]
+    items = [common[0], " ".join(common[:2]), *(" ".join(draw.sample(common, 5)) for _ in range(9)), "", None]
+    texts += [f"{texts[0]} ({items[-3]}), {texts[1]}"]
+    found = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(200, 10)]
+
+
 def test_every_copy_is_found_among_thousands_of_items_and_in_long_ones(spark):
     draw = random.Random(5)
     common = prose(200, 3000).split()

@@ -29,6 +29,9 @@ STEP = 16
 # Stretches are sifted in pieces of an item's length over PIECES, by this share of the words that they need. Both only change the speed.
 PIECES, SIFTED = 2, 0.5
 RANK = 64
+# Frequent words stand in order near each other by chance. Items of fewer words than SHORT must stand complete and unbroken,
+# and those of fewer than LEAST words say too little to be found at all.
+SHORT, LEAST = 12, 4
 
 # White space, and ASCII punctuation, which a paraphrase may change freely.
 BETWEEN = SPACE.copy()
@@ -109,10 +112,16 @@ def common_subsequence(places: dict[int, int], size: int, text: list[int]) -> in
     return size - row.bit_count()
 
 
-def searched(item: list[int]) -> tuple[dict[int, int], int, dict[int, int], int]:
-    """The places of an item's words and their number, and the same for its answer, the last quarter."""
+def searched(item: list[int]) -> tuple[dict[int, int], int, dict[int, int], int, list[int] | None]:
+    """The places of an item's words and their number, the same for its answer, the last quarter, and all words of a short item."""
     last = item[-max(1, len(item) // 4):]
-    return word_places(item), len(item), word_places(last), len(last)
+    return word_places(item), len(item), word_places(last), len(last), item if len(item) < SHORT else None
+
+
+def unbroken(item: list[int], text: np.ndarray) -> bool:
+    """Whether an item's words follow each other in a text."""
+    starts = np.flatnonzero(text[:len(text) - len(item) + 1] == item[0]) if len(text) >= len(item) else []
+    return any(np.array_equal(text[i:i + len(item)], item) for i in starts)
 
 
 class WordIndex(NamedTuple):
@@ -184,7 +193,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure
 
     ``common`` is the share of the item's words, in order, in a stretch of the document; ``answer`` that of its
     last quarter, taken as the answer. An item is found if ``common`` reaches ``sure``, or reaches ``likely``
-    while ``answer`` reaches ``sure`` and the TF-IDF vectors reach ``cosine``. Null and empty texts hold and match nothing. The benchmark is the
+    while ``answer`` reaches ``sure`` and the TF-IDF vectors reach ``cosine``. Items of 4 to 11 words must
+    stand complete and unbroken; shorter ones are not found. Null and empty texts hold and match nothing. The benchmark is the
     query set: it goes to every task, and its size must allow that.
     """
     items = benchmark.select("item_id", "text").filter("text is not null").distinct().toPandas()
@@ -235,7 +245,7 @@ def confirmed(block: Block, vocabulary, index, passages, rarity, vectors, latent
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     starts = np.flatnonzero((np.arange(len(keys)) - first[row]) % STEP == 0)
     for item, low, high in candidates(WordIndex(*index), at):
-        places, size, last_places, last = passages[item]
+        places, size, last_places, last, whole = passages[item]
         for start in starts[slice(*np.searchsorted(starts, (low, high)))].tolist():
             region = at[start:min(first[row[start] + 1], start + 2 * (size + STEP))]
             text = list(filter(places.__contains__, region.tolist()))
@@ -244,7 +254,7 @@ def confirmed(block: Block, vocabulary, index, passages, rarity, vectors, latent
             common = common_subsequence(places, size, text) / size
             if common >= likely:
                 answer = common_subsequence(last_places, last, text) / last
-                if common < sure and answer < sure:
+                if common < sure and answer < sure or whole and not (size >= LEAST and unbroken(whole, region)):
                     continue
                 word, n = distinct_counts(region[region >= 0])
                 weight = n * rarity[word] / np.linalg.norm(n * rarity[word])
