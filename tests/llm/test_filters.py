@@ -1,11 +1,14 @@
 """Quality rules, language, toxicity and text probabilities on small tables made up for the tests."""
 
+import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from threatlens.llm import language, language_model, quality, toxicity
 
 ODD = [None, "", " \t\n", "a", "A.", "é ß ñ", "one two " * 300, "x" * 5000, "\u2028 tab\there\vthere", "same line\nsame line\n\nsame line"]
@@ -69,14 +72,75 @@ def test_toxic_texts_are_found_with_letters_put_in(spark):
     assert min(score[2], score[3]) > 0.5 > max(score[1], score[4], score[5])
 
 
-def test_text_probabilities(docs):
-    found = language_model.log_probabilities(docs).toPandas()
-    assert len(found) == docs.count() and (found.score <= 0).all() and np.isfinite(found.score).all()
-    words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) + [None]
-    assert sorted(found.n_tokens) == sorted(len(words(r.text)) for r in docs.collect())
-
-
-def test_word_and_pair_probabilities_add_up(docs):
+def plain_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")) + [None]
+
+
+def plain_discounts(counts):
+    """Good-Turing factors for counts of 1 to 5, as in Katz's paper; an even discount where they can't be estimated."""
+    of = Counter(counts)
+    if not all(of[r] for r in range(1, 7)):
+        return {r: r / (r + 0.5) for r in range(1, 6)}
+    high, factors = 6 * of[6] / of[1], {}
+    for r in range(1, 6):
+        factor = ((r + 1) * of[r + 1] / (r * of[r]) - high) / (1 - high) if high < 1 else 0
+        factors[r] = factor if 0 < factor < 1 else r / (r + 0.5)
+    return factors
+
+
+@pytest.mark.parametrize("known_pair", [2e-7, 1.0])
+def test_text_probabilities_match_a_plain_model(docs, monkeypatch, known_pair):
+    """Whether tasks know the frequent pairs or look all of them up, a plain back-off model gives the same."""
+    monkeypatch.setattr(language_model, "KNOWN_PAIR", known_pair)
+    rows = docs.collect()
+    learned = [plain_words(r.text) for r in rows if r.doc_id is None or zlib.crc32(str(r.doc_id).encode()) % 10]
+    n = Counter(w for text in learned for w in text)
+    total, cut = sum(n.values()), plain_discounts(n.values())
+    p = {w: cut.get(c, 1) * c / total for w, c in n.items()}
+    unknown = 1 - sum(p.values())
+    name = lambda w: w if w is None or n[w] > 1 else "a rare word"
+    share = Counter()
+    for w in p:
+        share[name(w)] += p[w]
+    share["a rare word"] += unknown
+    after, context = Counter(), Counter()
+    for text in learned:
+        after.update(zip(map(name, [None, *text]), map(name, text)))
+        context.update(map(name, [None, *text[:-1]]))
+    cut = plain_discounts(after.values())
+    pair = {k: cut.get(c, 1) * c / context[k[0]] for k, c in after.items()}
+    backoff = {}
+    for h in context:
+        seen = [k for k in pair if k[0] == h]
+        room, taken = 1 - 0.5 / context[h], sum(pair[k] for k in seen)
+        pair.update({k: pair[k] * min(1, room / taken) for k in seen})
+        backoff[h] = (1 - min(taken, room)) / (1 - sum(share[k[1]] for k in seen))
+        assert np.isclose(sum(pair.get((h, w), backoff[h] * share[w]) for w in share), 1)
+
+    def score(text):
+        out = 0
+        for h, w in zip([None, *text], text):
+            step = pair.get((name(h), name(w)), backoff.get(name(h), 1) * share[name(w)])
+            out += math.log10(step * p.get(w, unknown) / share[name(w)])
+        return out
+
+    found = {(r.doc_id, r.n_tokens): r for r in language_model.log_probabilities(docs).collect()}
+    for r in rows:
+        text = plain_words(r.text)
+        got = found[r.doc_id, len(text)]
+        base = sum(math.log10((n[w] + 0.1) / (total + 0.1 * (len(n) + 1))) for w in text)
+        assert (got.n_known, got.train_tokens) == (sum(n[w] > 0 for w in text), total)
+        assert np.allclose([got.base_score, got.score], [base, score(text)])
+
+
+def test_text_probabilities_without_training_texts(docs):
+    """An empty table gives no rows; where every document is held out, all words are unknown."""
+    assert language_model.log_probabilities(docs.limit(0)).count() == 0
+    alone = docs.filter("doc_id is not null").withColumn("doc_id", F.lit(next(i for i in range(99) if zlib.crc32(str(i).encode()) % 10 == 0)).cast("long"))
+    assert {(r.n_known, r.train_tokens) for r in language_model.log_probabilities(alone).collect()} == {(0, 0)}
+
+
+def test_word_probabilities_add_up(docs):
     counts = language_model.tally(docs, lambda block: language_model.tokens(block)[0])
     model = language_model.fit_words(counts)
     seen = counts.toPandas()["n"].to_numpy()
