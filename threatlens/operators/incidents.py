@@ -303,47 +303,56 @@ def scope_to_user(incidents: DataFrame, users: DataFrame, username: str) -> Data
     return incidents.filter(F.col("site_id").isin(*sites) if sites else F.lit(False)).select(*cols)
 
 
-def incident_evidence(incidents: DataFrame, requests: DataFrame, waf: DataFrame) -> DataFrame:
+def evidence_windows(rules: DataFrame) -> DataFrame:
+    """Seconds that each rule looks back from a tick: five minutes for a tag, else the rule's own window."""
+    c = F.col("conditions")
+    own = F.when(c["metric"].isNull() & c["rule_tag"].isNotNull(), 300).otherwise(c["window_seconds"])
+    return rules.select(F.col("id").alias("rule_id"), own.alias("_window")).dropDuplicates(["rule_id"])
+
+
+def incident_evidence(incidents: DataFrame, requests: DataFrame, waf: DataFrame, rules: DataFrame,
+                      other_window: int = 600, bucket: int = 3600) -> DataFrame:
     """Raw request and WAF rows behind each incident.
 
-    The stored evidence filter is re-run over ``[first_seen - window, last_seen]``:
-    by address (and site, unless cross-site) for address incidents, by agent for
-    agent incidents, by site for spikes. One equi-join per filter shape, each
-    with a time-range condition, then a union.
+    The stored evidence filter is re-run over ``[first_seen - window, last_seen]``, with the window of
+    the incident's rule (``other_window`` seconds if that is unknown): by address (and site, unless
+    cross-site) for address incidents, by agent for agent incidents, by site for spikes.
+
+    Every incident is listed once for each ``bucket`` seconds that it touches, so each filter is an
+    equi-join on its key and the bucket: a busy site or address spreads over as many tasks as it has
+    hours, and rows far from any incident never meet one. Incidents without times have no evidence.
     """
-    inc = incidents.select(
+    def bucket_of(seconds: Column) -> Column:
+        return F.floor(seconds / bucket)
+
+    inc = incidents.join(evidence_windows(rules), "rule_id", "left").select(
         F.col("id").alias("incident_id"), F.col("site_id").alias("_site"), F.col("source_ip").alias("_ip"),
         F.col("evidence.user_agent").alias("_agent"), F.col("evidence.rule_tag").alias("_tag"),
-        F.col("first_seen").alias("_from"), F.col("last_seen").alias("_to"))
-    lookback = F.make_dt_interval(secs=F.lit(3600))
-
-    def span(df: DataFrame) -> Column:
-        return (df["timestamp"] >= F.col("_from") - lookback) & (df["timestamp"] <= F.col("_to"))
-
-    req = requests.select("request_id", "site_id", "timestamp", "remote_addr", "user_agent", "uri", "status_code")
-    w = waf.select("event_id", "request_id", "site_id", "timestamp", "remote_addr", "rule_tag", "anomaly_score")
+        (F.col("first_seen") - F.make_dt_interval(secs=F.coalesce("_window", F.lit(other_window)))).alias("_from"),
+        F.col("last_seen").alias("_to")).filter(F.col("_from") <= F.col("_to"))
+    inc = inc.withColumn("_bucket", F.explode(F.sequence(
+        bucket_of(F.unix_seconds("_from")), bucket_of(F.unix_seconds("_to")))))
+
+    def evidence(of: DataFrame, rows: DataFrame, key: Column, row_key: str, more: Column) -> DataFrame:
+        keyed = rows.withColumn("_key", F.substring(row_key, 1, 256) if row_key == "user_agent" else F.col(row_key))
+        keyed = keyed.withColumn("_bucket", bucket_of(F.unix_seconds("timestamp")))
+        return of.withColumn("_key", key).join(keyed, ["_key", "_bucket"]).filter(
+            F.col("timestamp").between(F.col("_from"), F.col("_to")) & more).select(
+            "incident_id", "source_table", "row_id", "site_id", "timestamp", "remote_addr", "detail")
+
+    req = requests.select(F.lit("request_logs").alias("source_table"), F.col("request_id").alias("row_id"), "site_id",
+                          "timestamp", "remote_addr", F.col("uri").alias("detail"), "user_agent")
+    hits = waf.select(F.lit("waf_events").alias("source_table"), F.col("event_id").alias("row_id"), "site_id",
+                      "timestamp", "remote_addr", F.col("rule_tag").alias("detail"))
     by_ip = inc.filter(F.col("_ip").isNotNull())
-    site_ok_r = (F.col("_site") == "multi") | (F.col("_site") == req["site_id"])
-    site_ok_w = (F.col("_site") == "multi") | (F.col("_site") == w["site_id"])
-    tag_ok = F.col("_tag").isNull() | (F.col("_tag") == w["rule_tag"])
-    r_ip = by_ip.join(req, (by_ip["_ip"] == req["remote_addr"]) & site_ok_r & span(req))
-    w_ip = by_ip.join(w, (by_ip["_ip"] == w["remote_addr"]) & site_ok_w & tag_ok & span(w))
     by_agent = inc.filter(F.col("_ip").isNull() & F.col("_agent").isNotNull())
-    r_agent = by_agent.join(req, (F.substring(req["user_agent"], 1, 256) == by_agent["_agent"]) & span(req))
     by_site = inc.filter(F.col("_ip").isNull() & F.col("_agent").isNull() & (F.col("_site") != "multi"))
-    r_site = by_site.join(req, (by_site["_site"] == req["site_id"]) & span(req))
-
-    def shape_req(df):
-        return df.select("incident_id", F.lit("request_logs").alias("source_table"),
-                         F.col("request_id").alias("row_id"), "site_id", "timestamp", "remote_addr",
-                         F.col("uri").alias("detail"))
-
-    def shape_waf(df):
-        return df.select("incident_id", F.lit("waf_events").alias("source_table"), F.col("event_id").alias("row_id"),
-                         w["site_id"], w["timestamp"], w["remote_addr"], F.col("rule_tag").alias("detail"))
-
-    return shape_req(r_ip).unionByName(shape_waf(w_ip)).unionByName(shape_req(r_agent)).unionByName(shape_req(r_site))
-
+    site_ok = (F.col("_site") == "multi") | (F.col("_site") == F.col("site_id"))
+    tag_ok = F.col("_tag").isNull() | (F.col("_tag") == F.col("detail"))
+    return (evidence(by_ip, req, F.col("_ip"), "remote_addr", site_ok)
+            .unionByName(evidence(by_ip, hits, F.col("_ip"), "remote_addr", site_ok & tag_ok))
+            .unionByName(evidence(by_agent, req, F.col("_agent"), "user_agent", F.lit(True)))
+            .unionByName(evidence(by_site, req, F.col("_site"), "site_id", F.lit(True))))
 
 
 # ---------------------------------------------------------------------------

@@ -124,8 +124,9 @@ def scope_to_user(spark: SparkSession, tables_dir: str, username: str | None = N
 
 
 def incident_evidence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw requests and WAF events that each incident rests on."""
     t = Tables(spark, tables_dir)
-    return inc.incident_evidence(t.incidents, t.request_logs, t.waf_events)
+    return inc.incident_evidence(t.incidents, t.request_logs, t.waf_events, t.alert_rules)
 
 
 def _history_candidates(t: Tables) -> DataFrame:
