@@ -6,8 +6,8 @@ suffix array of the whole corpus would be many times its size, so it is built in
 independent pieces: every window is dealt by its anchor, the short run of bytes inside it
 with the least hash. Equal windows have equal anchors, and an anchor seen once needs no
 further look. Per anchor, the windows are sorted by a hash of their bytes instead of
-the bytes; equal windows stand together all the same. An interval in which different bytes
-precede the windows starts a maximal repeat; the other intervals continue one.
+the bytes; equal windows stand together all the same. The result is what repeated windows
+cover in each text; it does not say which places hold the same passage.
 
 An anchor in very many texts is not gathered: its windows are dealt one by one, after each
 task has settled those that repeat within its own texts.
