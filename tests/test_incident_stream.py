@@ -1,6 +1,9 @@
 """The incident stream beside stored incidents, over several batches."""
 
 from datetime import datetime, timedelta
+from types import SimpleNamespace
+
+import pandas as pd
 
 from threatlens.streaming import incidents as si
 from threatlens.streaming import streams as st
@@ -48,3 +51,22 @@ def test_stored_incidents_are_joined_until_they_close(spark, tmp_path):
     second = run([(2, at(20), "x", "a", 5)], [("open", at(10), "update_incident", "RESOLVED")])
     assert second.pop("open") == ("a", 103, "RESOLVED")
     assert sorted(second.values()) == [("a", 5, "OPEN"), ("b", 2, "OPEN"), ("b", 50, "RESOLVED")]
+
+
+def test_changes_of_many_addresses_come_in_pieces():
+    # Detections made up for the test: each address is seen twice within the window, and once long after it.
+    n = 20_000
+    ips = [f"a{i}" for i in range(n)]
+    seconds = [*range(n), *(i + 60 for i in range(n)), *(i + 10 * n for i in range(n))]
+    ts = pd.Timestamp(T0) + pd.to_timedelta(seconds, unit="s")
+    events = pd.DataFrame({"site_id": "x", "attack_type": "sqli", "kind": "candidate", "ts": ts, "source_ip": ips * 3, "event_count": 1,
+                           "dedup_window_seconds": 600, "severity": "HIGH", "alert_rule_id": 1, "incident_id": None, "status": None,
+                           "last_seen": ts, "reach": 600})
+    kept = []
+    state = SimpleNamespace(exists=False, hasTimedOut=False, update=kept.extend, setTimeoutTimestamp=kept.append)
+    pieces = list(si.fold(("x", "sqli"), iter([events[:n], events[n:]]), state))
+    assert max(map(len, pieces)) <= 50_000
+    changes = pd.concat(pieces)
+    assert changes["change"].value_counts().to_dict() == {"opened": 2 * n, "updated": n}
+    last = changes.groupby("id")["event_count"].max()
+    assert (last == 2).sum() == (last == 1).sum() == n

@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -76,66 +77,98 @@ def _new_id(site, attack_type, ip, ts) -> str:
     return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:32]}"
 
 
-def _row(inc: dict, site, attack_type, status, change) -> dict:
-    return {"id": inc["id"], "site_id": site, "attack_type": attack_type, "source_ip": inc["ip"],
-            "severity": inc["severity"], "rule_id": inc["rule_id"], "first_seen": pd.Timestamp(inc["first"], unit="us"),
-            "last_seen": pd.Timestamp(inc["last"], unit="us"), "event_count": inc["count"], "status": status,
-            "change": change}
+CHANGE_ROWS = 50_000
+
+
+def _changes(rows: list[tuple], site, attack_type) -> pd.DataFrame:
+    """Change rows from (id, address, severity, rule, first seen, last seen, count, status, change), times in microseconds."""
+    out = pd.DataFrame(rows, columns=["id", "source_ip", "severity", "rule_id", "first_seen", "last_seen", "event_count", "status", "change"])
+    for c in ("first_seen", "last_seen"):
+        out[c] = out[c].to_numpy("int64").view("datetime64[us]")
+    return out.assign(site_id=site, attack_type=attack_type)
+
+
+def _change(inc: dict, status, change) -> tuple:
+    return (inc["id"], inc["ip"], inc["severity"], inc["rule_id"], inc["first"], inc["last"], inc["count"], status, change)
+
+
+def _sorted_events(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """One group's events in order, with times in microseconds and None for what is missing."""
+    events = pd.concat([b.drop(columns=["site_id", "attack_type"]) for b in batches], ignore_index=True)
+    events["_order"] = events["kind"].map({"stored": 0, "closure": 1, "candidate": 2})
+    events = events.sort_values(["ts", "_order", "alert_rule_id", "source_ip"], na_position="first")
+    for c in ("ts", "last_seen"):
+        events[c] = events[c].to_numpy("datetime64[us]").view("int64")
+    for c in ("source_ip", "alert_rule_id"):
+        events[c] = events[c].astype(object).where(events[c].notna(), None)
+    return events
+
+
+def _fold_events(events: pd.DataFrame, site, attack_type, incidents: list[dict]) -> Iterator[tuple]:
+    """Fold sorted events into the open ``incidents``, which change in place; yields every change.
+
+    Events come in order, so an incident last seen longer ago than the longest dedup window takes nothing more
+    from them. Only the others are searched for a match, by address.
+    """
+    by_id: dict[str, list[dict]] = {}
+    recent: dict[str | None, list[dict]] = {}
+
+    def add(inc: dict) -> None:
+        by_id.setdefault(inc["id"], []).append(inc)
+        recent.setdefault(inc["ip"], []).append(inc)
+
+    for inc in incidents:
+        add(inc)
+    reach = int(events["dedup_window_seconds"].max()) * 1_000_000
+    for ev in events.itertuples(index=False):
+        t, ip = ev.ts, ev.source_ip
+        rule = None if ev.alert_rule_id is None else int(ev.alert_rule_id)
+        if ev.kind == "stored":
+            add({"id": ev.incident_id, "ip": ip, "first": t, "last": ev.last_seen, "known": ev.last_seen, "count": int(ev.event_count),
+                 "severity": ev.severity, "rule_id": rule, "dedup": int(ev.reach)})
+            continue
+        if ev.kind == "closure":
+            for inc in by_id.pop(ev.incident_id, []):
+                recent[inc["ip"]] = [i for i in recent[inc["ip"]] if i is not inc]
+                yield _change(inc, ev.status, "closed")
+            continue
+        matches = []
+        for address in {None, ip}:
+            if address in recent:
+                recent[address] = [i for i in recent[address] if i["last"] >= t - reach]
+                matches += [i for i in recent[address] if i["last"] >= t - int(ev.dedup_window_seconds) * 1_000_000]
+        if matches:
+            inc = max(matches, key=lambda i: (i["first"], i["id"]))
+            if t <= inc.get("known", t - 1):  # the stored count has these events
+                continue
+            inc["count"] += int(ev.event_count)
+            inc["last"] = t
+            yield _change(inc, "OPEN", "updated")
+        else:
+            inc = {"id": _new_id(site, attack_type, ip, pd.Timestamp(t, unit="us")), "ip": ip, "first": t, "last": t,
+                   "count": int(ev.event_count), "severity": ev.severity, "rule_id": rule, "dedup": int(ev.reach)}
+            add(inc)
+            yield _change(inc, "OPEN", "opened")
+    incidents[:] = [inc for same in by_id.values() for inc in same]
 
 
 def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     site, attack_type = key
-    open_incidents = json.loads(state.get[0]) if state.exists else []
-    out = []
+    incidents = json.loads(state.get[0]) if state.exists else []
     if state.hasTimedOut:
         watermark = state.getCurrentWatermarkMs() * 1000
-        keep = []
-        for inc in open_incidents:
-            if inc["last"] + inc["dedup"] * 1_000_000 < watermark:
-                out.append(_row(inc, site, attack_type, "OPEN", "expired"))
-            else:
-                keep.append(inc)
-        open_incidents = keep
+        over = [inc["last"] + inc["dedup"] * 1_000_000 < watermark for inc in incidents]
+        changes = iter([_change(inc, "OPEN", "expired") for inc, past in zip(incidents, over) if past])
+        incidents = [inc for inc, past in zip(incidents, over) if not past]
     else:
-        events = pd.concat(list(batches), ignore_index=True)
-        events["_order"] = events["kind"].map({"stored": 0, "closure": 1, "candidate": 2})
-        events = events.sort_values(["ts", "_order", "alert_rule_id", "source_ip"], na_position="first")
-        for ev in events.itertuples(index=False):
-            t, last = (int(pd.Timestamp(x).value // 1000) for x in (ev.ts, ev.last_seen))
-            if ev.kind == "stored":
-                open_incidents.append({"id": ev.incident_id, "ip": None if pd.isna(ev.source_ip) else ev.source_ip, "first": t, "last": last,
-                                       "known": last, "count": int(ev.event_count), "severity": ev.severity,
-                                       "rule_id": None if pd.isna(ev.alert_rule_id) else int(ev.alert_rule_id), "dedup": int(ev.reach)})
-                continue
-            if ev.kind == "closure":
-                for inc in [i for i in open_incidents if i["id"] == ev.incident_id]:
-                    out.append(_row(inc, site, attack_type, ev.status, "closed"))
-                open_incidents = [i for i in open_incidents if i["id"] != ev.incident_id]
-                continue
-            ip = None if pd.isna(ev.source_ip) else ev.source_ip
-            dedup = int(ev.dedup_window_seconds)
-            matches = [i for i in open_incidents
-                       if (i["ip"] is None or i["ip"] == ip) and i["last"] >= t - dedup * 1_000_000]
-            if matches:
-                inc = max(matches, key=lambda i: (i["first"], i["id"]))
-                if t <= inc.get("known", t - 1):  # the stored count has these events
-                    continue
-                inc["count"] += int(ev.event_count)
-                inc["last"] = t
-                out.append(_row(inc, site, attack_type, "OPEN", "updated"))
-            else:
-                inc = {"id": _new_id(site, attack_type, ip, pd.Timestamp(t, unit="us")), "ip": ip, "first": t,
-                       "last": t, "count": int(ev.event_count), "severity": ev.severity,
-                       "rule_id": int(ev.alert_rule_id), "dedup": int(ev.reach)}
-                open_incidents.append(inc)
-                out.append(_row(inc, site, attack_type, "OPEN", "opened"))
-    if open_incidents:
-        state.update((json.dumps(open_incidents),))
-        state.setTimeoutTimestamp(max(i["last"] + i["dedup"] * 1_000_000 for i in open_incidents) // 1000 + 1)
+        changes = _fold_events(_sorted_events(batches), site, attack_type, incidents)
+    while rows := list(islice(changes, CHANGE_ROWS)):
+        yield _changes(rows, site, attack_type)
+    if incidents:
+        state.update((json.dumps(incidents),))
+        state.setTimeoutTimestamp(max(i["last"] + i["dedup"] * 1_000_000 for i in incidents) // 1000 + 1)
     else:
         state.remove()
-    if out:
-        yield pd.DataFrame(out)
 
 
 def incident_updates(events: DataFrame, watermark: str = "10 minutes") -> DataFrame:
