@@ -102,3 +102,24 @@ def test_detection_stream_over_several_batches_equals_batch(spark, sf0001, tmp_p
     want = sliding.detect_sliding(req, waf, rules)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_last_ticks_are_found_from_the_panes_that_reach_them(spark, tmp_path, monkeypatch):
+    from threatlens.operators import sliding
+
+    root = str(tmp_path)
+    rules = spark.createDataFrame([(1, True, None)], "id long, enabled boolean, conditions struct<metric:string,window_seconds:int>")
+    panes = spark.createDataFrame([("req", p, "x", 1) for p in (0, 5000, 10_000)], "kind string, pane long, site_id string, n long")
+    panes = panes.selectExpr("kind", "pane", "site_id", "string(null) ip", "string(null) country", "string(null) tag", "int(null) score",
+                             "string(null) text", "n")
+    panes.write.parquet(f"{root}/panes/batch_id=0")
+    spark.createDataFrame([(9990,)], "until long").write.parquet(f"{root}/progress/batch_id=0")
+    used = []
+
+    def candidates(panes, rules, first, last):
+        used.append((sorted(r.pane for r in panes.collect()), first, last))
+        return spark.createDataFrame([], st.CANDIDATE_SCHEMA)
+
+    monkeypatch.setattr(sliding, "sliding_candidates", candidates)
+    st.flush_detection(spark, root, rules, 10_001)
+    assert used == [([10_000], 9991, 10_001)]
