@@ -26,3 +26,13 @@ def test_sliding_equals_per_tick_evaluation(spark, sf0001):
         want = sorted(map(tuple, detect.evaluate_rules(rules, req, waf, t).select(*COLS).collect()), key=repr)
         assert got == want, t
     slid.unpersist()
+
+
+def test_sites_of_an_address_are_counted_with_one_aggregation(spark):
+    # Site s is active in touching, overlapping and distant panes; t overlaps it twice.
+    active = {"s": [0, 2, 5, 40], "t": [6, 41], None: [100]}
+    panes = spark.createDataFrame([("waf", "a", s, p) for s, ps in active.items() for p in ps], "kind string, ip string, site_id string, pane long")
+    found = sliding._cross(panes, "waf", "ip", 90, 2, (None, None))
+    want = {t for t in range(200) if sum(any(p < t <= p + 3 for p in ps) for ps in active.values()) >= 2}
+    assert sorted((r.t, r.event_count) for r in found.collect()) == [(t, 2) for t in sorted(want)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1

@@ -111,6 +111,10 @@ def _key_order():
 
 def _counted(p, kind, window, threshold, bounds):
     rows = p.filter(F.col("kind") == kind)
+    # A key with fewer rows in its whole history cannot reach the threshold in any window.
+    enough = rows.groupBy(*KEY3).agg(F.sum("n").alias("_all")).filter(F.col("_all") >= threshold)
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in KEY3]
+    rows = rows.alias("r").join(enough.alias("e"), same, "left_semi")
     ev = _deltas(rows, KEY3, 1, window // TICK, F.col("n"), "event_count")
     seg = _segments(ev, KEY3, ["event_count"]).filter(F.col("event_count") >= threshold)
     return _top_per_tick(_ticks(seg, bounds), [F.col("event_count").desc(), *_key_order()], 50)
@@ -149,11 +153,18 @@ def _spike(p, window, multiplier, bounds, baseline=3600):
 
 
 def _cross(p, kind, group_col, window, min_sites, bounds, k=25):
-    pres = p.filter(F.col("kind") == kind).select(group_col, "site_id", "pane").distinct()
-    active = _segments(_deltas(pres, [group_col, "site_id"], 1, window // TICK, F.lit(1), "a"),
-                       [group_col, "site_id"], ["a"]).filter(F.col("a") > 0)
-    ev = (active.select(group_col, F.col("start").alias("idx"), F.lit(1).cast("long").alias("event_count"))
-          .unionByName(active.select(group_col, F.col("end").alias("idx"), F.lit(-1).cast("long").alias("event_count"))))
+    # A site counts from the tick after a pane until the pane's reach ends, unless a neighbouring pane's reach joins on.
+    reach = window // TICK
+    w = Window.partitionBy(group_col, "site_id").orderBy("pane")
+    near = p.filter(F.col("kind") == kind).select(
+        group_col, "pane", (F.col("pane") - F.lag("pane").over(w)).alias("_before"), (F.lead("pane").over(w) - F.col("pane")).alias("_after"))
+
+    def edge(gap: str, idx: Column, change: int) -> Column:
+        return F.when(F.coalesce(F.col(gap) > reach, F.lit(True)),
+                      F.struct(idx.alias("idx"), F.lit(change).cast("long").alias("event_count")))
+
+    edges = F.array_compact(F.array(edge("_before", F.col("pane") + 1, 1), edge("_after", F.col("pane") + reach + 1, -1)))
+    ev = near.select(group_col, F.inline(edges))
     seg = _segments(ev, [group_col], ["event_count"]).filter(F.col("event_count") >= min_sites)
     return _top_per_tick(_ticks(seg, bounds), [F.col("event_count").desc(), F.col(group_col).asc_nulls_first()], k)
 
