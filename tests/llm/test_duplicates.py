@@ -79,6 +79,17 @@ def test_short_items_of_frequent_words_flag_no_clean_text(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(200, 10)]
 
 
+def test_items_are_found_with_their_words_in_another_order(spark):
+    draw = random.Random(4)
+    items = [prose(400 + i, 40) for i in range(20)]
+    mixed = [" ".join(draw.sample(item.split(), 40)) for item in items]
+    half = [" ".join(draw.sample(item.split(), 20)) for item in items]
+    rows = [(i, f"{prose(500 + i, 7 * i)} {text} {prose(600 + i, 60)}") for i, text in enumerate(mixed + half)]
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(20)]
+
+
 def test_every_copy_is_found_among_thousands_of_items_and_in_long_ones(spark):
     draw = random.Random(5)
     common = prose(200, 3000).split()

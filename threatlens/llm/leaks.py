@@ -1,12 +1,14 @@
 """Benchmark decontamination: documents that contain benchmark items, word for word or paraphrased.
 
-A document holds an item if a stretch of it has enough of the item's words in order: a long
-common subsequence, or a shorter one that also gives the item's answer away. An index of the
-items' rarer words finds every stretch that can reach this, however many items there are and
-however long they are; the stretches are then compared word by word. A paraphrase must also be close
-by TF-IDF, as frequent words alone can match by chance. Each match comes with its cosine in
-a latent space, from a randomised singular value decomposition of the items' TF-IDF vectors
-with the products spread over Spark tasks.
+Items and stretches of the documents are placed in a latent space, from a randomised singular
+value decomposition of the items' TF-IDF vectors with the products spread over Spark tasks. A
+stretch that lies near an item there holds a paraphrase if it has most of the item's words, by
+their TF-IDF weight and in whatever order.
+
+A space of fixed rank cannot hold every item well. So an index of the items' rarer words also
+finds every stretch that can have enough of an item's words in order, however many and however long
+the items are: a long common subsequence, or a shorter one that also gives the item's answer away
+and is close by TF-IDF, as frequent words alone can match by chance.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ STEP = 16
 # Stretches are sifted in pieces of an item's length over PIECES, by this share of the words that they need. Both only change the speed.
 PIECES, SIFTED = 2, 0.5
 RANK = 64
+# To be compared word by word, a stretch needs this cosine with an item in the latent space, and this share of the item's length there.
+NEAR, HELD = 0.6, 0.75
 # Frequent words stand in order near each other by chance. Items of fewer words than SHORT must stand complete and unbroken,
 # and those of fewer than LEAST words say too little to be found at all.
 SHORT, LEAST = 12, 4
@@ -188,12 +192,65 @@ def candidates(index: WordIndex, at: np.ndarray) -> Iterator[tuple[int, int, int
                 yield i, begin + a, begin + b
 
 
+class Placed(NamedTuple):
+    """Items whose stretches have the same length, in the latent space."""
+
+    pieces: int             # length of their stretches, in steps
+    items: np.ndarray
+    directions: np.ndarray  # unit vectors, one column per item
+    lengths: np.ndarray     # of their vectors before
+
+
+def placed_items(passages: list[np.ndarray], weighted: np.ndarray) -> list[Placed]:
+    """The items in the latent space by the length of their stretches: an item and one step, and up to a quarter more if it is long."""
+    groups: dict[int, list[int]] = {}
+    for i, at in enumerate(passages):
+        pieces = -(-len(at) // STEP) + 1
+        coarse = 1 << max(0, pieces.bit_length() - 3)
+        if len(at) >= SHORT:
+            groups.setdefault(-(-pieces // coarse) * coarse, []).append(i)
+    out = []
+    for pieces, items in groups.items():
+        vectors = np.stack([weighted[passages[i]].sum(0) for i in items])
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        out.append(Placed(pieces, np.array(items), (vectors / lengths[:, None]).T.astype(np.float32), lengths.astype(np.float32)))
+    return out
+
+
+def near_stretches(at: np.ndarray, starts: np.ndarray, row: np.ndarray, weighted: np.ndarray, groups: list[Placed]) -> Iterator[tuple[int, int, int]]:
+    """Items, and start and end of the stretches that lie near them in the latent space.
+
+    ``weighted`` has each word's vector, and zeros in the last place for words that no item has.
+    """
+    if not len(starts):
+        return
+    bounds = np.r_[starts, len(at)]
+    padded = np.r_[at, np.full(STEP, -1)]
+    steps = np.zeros((len(starts), weighted.shape[1]), np.float32)
+    for k in range(STEP):
+        steps += weighted[np.where(starts + k < bounds[1:], padded[starts + k], -1)]
+    sums = np.zeros((len(starts) + 1, weighted.shape[1]))
+    np.cumsum(steps, 0, out=sums[1:])
+    row_end = np.searchsorted(row[starts], row[starts], "right")
+    for pieces, items, directions, lengths in groups:
+        size = max(1, (1 << 23) // len(items))
+        for begin in range(0, len(starts), size):
+            first = np.arange(begin, min(begin + size, len(starts)))
+            last = np.minimum(first + pieces, row_end[first])
+            vectors = (sums[last] - sums[first]).astype(np.float32)
+            along = vectors @ directions
+            least = np.maximum(NEAR * np.linalg.norm(vectors, axis=1)[:, None], HELD * lengths)
+            for i, item in zip(*np.nonzero(along >= least)):
+                yield int(items[item]), int(starts[first[i]]), int(bounds[last[i]])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure: float = 0.8, likely: float = 0.5) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, similarity, common, answer.
 
     ``common`` is the share of the item's words, in order, in a stretch of the document; ``answer`` that of its
     last quarter, taken as the answer. An item is found if ``common`` reaches ``sure``, or reaches ``likely``
-    while ``answer`` reaches ``sure`` and the TF-IDF vectors reach ``cosine``. Items of 4 to 11 words must
+    while ``answer`` reaches ``sure`` and the TF-IDF vectors reach ``cosine``. It is also found if a stretch near it in the
+    latent space has ``sure`` of its words by weight, in any order. ``similarity`` is the cosine in that space. Items of 4 to 11 words must
     stand complete and unbroken; shorter ones are not found. Null and empty texts hold and match nothing. The benchmark is the
     query set: it goes to every task, and its size must allow that.
     """
@@ -219,9 +276,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure
     vectors = [(a, n * rarity[a] / max(np.linalg.norm(n * rarity[a]), 1e-9)) for a, n in map(distinct_counts, passages)]
     table = spark.createDataFrame([(a.tolist(), w.tolist()) for a, w in vectors], "at array<long>, weight array<double>")
     latent = singular_vectors(table, len(vocabulary))
-    placed = np.stack([w @ latent[a] for a, w in vectors])
+    weighted = np.r_[rarity[:, None] * latent, np.zeros((1, latent.shape[1]))].astype(np.float32)
     shared = spark.sparkContext.broadcast((vocabulary, tuple(word_index(passages, rarity, likely)), [searched(p.tolist()) for p in passages],
-                                           rarity, vectors, latent.astype(np.float32), placed.astype(np.float32)))
+                                           rarity, vectors, weighted, [tuple(group) for group in placed_items(passages, weighted)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = pa.array(items["item_id"], from_pandas=True)
@@ -238,12 +295,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def confirmed(block: Block, vocabulary, index, passages, rarity, vectors, latent, placed, cosine, sure, likely) -> Iterator[tuple]:
+def confirmed(block: Block, vocabulary, index, passages, rarity, vectors, weighted, groups, cosine, sure, likely) -> Iterator[tuple]:
     """Row, item, cosine, common share and answer share of the block's stretches that hold an item."""
     keys, first = word_keys(block)
     at = positions(vocabulary, keys)
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     starts = np.flatnonzero((np.arange(len(keys)) - first[row]) % STEP == 0)
+
+    def similarity(item: int, region: np.ndarray) -> float:
+        word, weight = vectors[item]
+        a, b = weighted[region].sum(0), (weight / rarity[word]) @ weighted[word]
+        return a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-9)
+
+    in_order = set()
     for item, low, high in candidates(WordIndex(*index), at):
         places, size, last_places, last, whole = passages[item]
         for start in starts[slice(*np.searchsorted(starts, (low, high)))].tolist():
@@ -260,9 +324,19 @@ def confirmed(block: Block, vocabulary, index, passages, rarity, vectors, latent
                 weight = n * rarity[word] / np.linalg.norm(n * rarity[word])
                 _, mine, its = np.intersect1d(word, vectors[item][0], assume_unique=True, return_indices=True)
                 if common >= sure or weight[mine] @ vectors[item][1][its] >= cosine:
-                    vector = weight @ latent[word]
-                    near = vector @ placed[item] / max(np.linalg.norm(vector) * np.linalg.norm(placed[item]), 1e-9)
-                    yield row[start], item, near, common, answer
+                    in_order.add((row[start], item))
+                    yield row[start], item, similarity(item, region), common, answer
+
+    for item, start, end in near_stretches(at, starts, row, weighted, [Placed(*group) for group in groups]):
+        if (row[start], item) in in_order:
+            continue
+        region = at[start:end]
+        word, weight = vectors[item]
+        held = set(region.tolist())
+        if sum(w for i, w in zip(word.tolist(), weight.tolist()) if i in held) >= sure * weight.sum():
+            places, size, last_places, last, _ = passages[item]
+            yield (row[start], item, similarity(item, region), common_subsequence(places, size, region.tolist()) / size,
+                   common_subsequence(last_places, last, region.tolist()) / last)
 
 
 def leak_report(spark: SparkSession, sf_dir: str) -> DataFrame:
