@@ -2,8 +2,8 @@
 
 Items and stretches of the documents are placed in a latent space, from a randomised singular
 value decomposition of the items' TF-IDF vectors with the products spread over Spark tasks. A
-stretch that lies near an item there holds a paraphrase if it has most of the item's words, by
-their TF-IDF weight and in whatever order.
+stretch that lies near an item there holds a paraphrase if it has most of the item's words, the
+rarer the weightier, in whatever order.
 
 A space of fixed rank cannot hold every item well. So an index of the items' rarer words also
 finds every stretch that can have enough of an item's words in order, however many and however long
@@ -225,11 +225,14 @@ def near_stretches(at: np.ndarray, starts: np.ndarray, row: np.ndarray, weighted
     if not len(starts):
         return
     bounds = np.r_[starts, len(at)]
-    padded = np.r_[at, np.full(STEP, -1)]
+    step = np.repeat(np.arange(len(starts)), np.diff(bounds))
+    grid = np.full((STEP, len(starts)), -1)
+    grid[np.arange(len(at)) - starts[step], step] = at
     steps = np.zeros((len(starts), weighted.shape[1]), np.float32)
-    for k in range(STEP):
-        steps += weighted[np.where(starts + k < bounds[1:], padded[starts + k], -1)]
-    sums = np.zeros((len(starts) + 1, weighted.shape[1]))
+    added = np.empty_like(steps)
+    for word in grid:
+        steps += np.take(weighted, word, axis=0, out=added, mode="wrap")
+    sums = np.zeros((len(starts) + 1, weighted.shape[1]), np.float32)
     np.cumsum(steps, 0, out=sums[1:])
     row_end = np.searchsorted(row[starts], row[starts], "right")
     for pieces, items, directions, lengths in groups:
@@ -237,11 +240,15 @@ def near_stretches(at: np.ndarray, starts: np.ndarray, row: np.ndarray, weighted
         for begin in range(0, len(starts), size):
             first = np.arange(begin, min(begin + size, len(starts)))
             last = np.minimum(first + pieces, row_end[first])
-            vectors = (sums[last] - sums[first]).astype(np.float32)
-            along = vectors @ directions
-            least = np.maximum(NEAR * np.linalg.norm(vectors, axis=1)[:, None], HELD * lengths)
-            for i, item in zip(*np.nonzero(along >= least)):
-                yield int(items[item]), int(starts[first[i]]), int(bounds[last[i]])
+            vectors = sums[last] - sums[first]
+            norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+            # A shorter vector cannot hold enough of any item.
+            enough = np.flatnonzero(norms >= HELD * lengths.min())
+            along = vectors[enough] @ directions
+            i, item = np.divmod(np.flatnonzero(along >= HELD * lengths), len(items))
+            near = along[i, item] >= NEAR * norms[enough[i]]
+            i, item = enough[i[near]], item[near]
+            yield from zip(items[item].tolist(), starts[first[i]].tolist(), bounds[last[i]].tolist())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure: float = 0.8, likely: float = 0.5) -> DataFrame:
@@ -250,7 +257,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.15, sure
     ``common`` is the share of the item's words, in order, in a stretch of the document; ``answer`` that of its
     last quarter, taken as the answer. An item is found if ``common`` reaches ``sure``, or reaches ``likely``
     while ``answer`` reaches ``sure`` and the TF-IDF vectors reach ``cosine``. It is also found if a stretch near it in the
-    latent space has ``sure`` of its words by weight, in any order. ``similarity`` is the cosine in that space. Items of 4 to 11 words must
+    latent space has ``likely`` of its words, and ``sure`` by their rarity, in any order. ``similarity`` is the cosine in that space. Items of 4 to 11 words must
     stand complete and unbroken; shorter ones are not found. Null and empty texts hold and match nothing. The benchmark is the
     query set: it goes to every task, and its size must allow that.
     """
@@ -331,12 +338,12 @@ def confirmed(block: Block, vocabulary, index, passages, rarity, vectors, weight
         if (row[start], item) in in_order:
             continue
         region = at[start:end]
-        word, weight = vectors[item]
-        held = set(region.tolist())
-        if sum(w for i, w in zip(word.tolist(), weight.tolist()) if i in held) >= sure * weight.sum():
-            places, size, last_places, last, _ = passages[item]
-            yield (row[start], item, similarity(item, region), common_subsequence(places, size, region.tolist()) / size,
-                   common_subsequence(last_places, last, region.tolist()) / last)
+        places, size, last_places, last, _ = passages[item]
+        text = region.tolist()
+        held = set(filter(places.__contains__, text))
+        if len(held) >= likely * len(places) and rarity[list(held)].sum() >= sure * rarity[list(places)].sum():
+            yield (row[start], item, similarity(item, region), common_subsequence(places, size, text) / size,
+                   common_subsequence(last_places, last, text) / last)
 
 
 def leak_report(spark: SparkSession, sf_dir: str) -> DataFrame:
