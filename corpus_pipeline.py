@@ -19,7 +19,7 @@ from threatlens.sources.tables import read
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the word rules or lie outside their language's perplexity band."""
+    """Drops documents that fail the word rules or exceed their language's bounds of perplexity."""
     open_session(spark)
     return quality.keep_good(docs)
 

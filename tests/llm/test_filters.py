@@ -38,11 +38,56 @@ def test_word_rules_match_plain_python(docs):
             len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered))
 
 
+def plain_runs(text):
+    text = " " * (quality.ORDER - 1) + re.sub("[0-9]", "0", re.sub(r"[\x20\x09-\x0D]", " ", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+    return [text[i:i + quality.ORDER] for i in range(len(text) - quality.ORDER + 1)]
+
+
 def test_probabilities_after_any_context_add_up(docs):
-    model = quality.fit(docs)
-    every = np.arange(1 << (quality.BITS * quality.ORDER))
-    sums = np.exp2(quality.log_probability(model, every)).reshape(-1, 1 << quality.BITS).sum(1)
-    assert np.allclose(sums, 1)
+    """Every run of real characters has the probability that a plain Kneser-Ney model of either half gives."""
+    counted = {r.run: (r.n_0, r.n_1) for r in quality.count_runs(docs).collect()}
+    assert {run: sum(n) for run, n in counted.items()} == Counter(run for r in docs.collect() for run in plain_runs(r.text))
+    letters = {run[-1] for run in counted}
+    found = {r.key: r for r in quality.kneser_ney(quality.run_keys(quality.count_runs(docs))).collect()}
+    assert len(found) == len(counted)
+    for half in (0, 1):
+        levels = [Counter({run: n[half] for run, n in counted.items() if n[half]})]
+        for _ in range(quality.ORDER - 1):
+            levels.insert(0, Counter(run[1:] for run in levels[0]))
+        after = []
+        for level in levels:
+            cut, total, spare = quality.discounts(Counter(level.values())), Counter(), Counter()
+            for run, n in level.items():
+                total[run[:-1]] += n
+                spare[run[:-1]] += cut[min(n, 3)]
+            after.append((level, cut, total, spare))
+
+        def p(run):
+            if not run:
+                return 1 / (len(letters) + 1)
+            level, cut, total, spare = after[len(run) - 1]
+            if not total[run[:-1]]:
+                return p(run[1:])
+            return (level[run] - cut[min(level[run], 3)] + spare[run[:-1]] * p(run[1:])) / total[run[:-1]]
+
+        for context in {run[:-1] for run in counted}:
+            assert np.isclose(sum(p(context + c) for c in [*letters, "\u4e00"]), 1)  # the last stands for all characters never seen
+        for run in counted:
+            data = np.frombuffer(run.encode(), np.uint8)
+            got = found[int(quality.SpanHash(data)(np.array([0]), np.array([len(data)])).view(np.int64)[0])]
+            assert np.isclose(got[f"p_{half}"], p(run))
+
+
+@pytest.mark.parametrize("known_run", [2e-7, 1.0])
+def test_perplexity_sees_letters_beyond_ascii(spark, monkeypatch, known_run):
+    """Greek words with their letters in another order stand out, whether tasks know the frequent runs or look all of them up."""
+    monkeypatch.setattr(quality, "KNOWN_RUN", known_run)
+    draw = random.Random(5)
+    stems = ["".join(draw.choices("αβγδεζηθικλμνξοπρστυφχψω", k=6)) for _ in range(60)]
+    texts = [" ".join(draw.choices(stems, k=50)) for _ in range(60)]
+    texts.append(" ".join("".join(draw.sample(word, 6)) for word in texts[0].split()))
+    docs = spark.createDataFrame([(i, t, "el") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(60))
 
 
 def test_good_documents_keep_their_columns_and_noise_goes(spark, docs):
